@@ -78,3 +78,39 @@ def checkout_carts_to_ledger(spark: SparkSession, data_dir: str, out_dir: str |
     write_snapshot(read_table(spark, data_dir, "ledger_lines"), ledger_path)
     post_checkouts(spark, data_dir, ledger_path, join_path(out_dir, "reports"), id_offset)
     return read_path(spark, ledger_path, LEDGER_LINES).select(*LEDGER_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; the test suite runs both and compares.
+
+FIRST_REQUESTS_CTE = """
+first_requests AS (
+  SELECT request_id, cart_id, ts, channel, answer
+  FROM (SELECT *, row_number() OVER (PARTITION BY cart_id ORDER BY ts, request_id) AS rn
+        FROM checkout_requests) WHERE rn = 1)"""
+
+FLAG_PAYMENT_SQL = """
+SELECT request_id, cart_id, channel, answer,
+       coalesce(channel = 'declared' AND answer = 'Sim', false) AS paid
+FROM checkout_requests"""
+
+DEDUP_CHECKOUTS_SQL = f"""
+WITH {FIRST_REQUESTS_CTE}
+SELECT * FROM first_requests"""
+
+CHECKOUTS_WITH_ITEMS_SQL = """
+SELECT request_id, cart_id, ts, channel, answer FROM checkout_requests r
+WHERE EXISTS (SELECT 1 FROM held_carts h WHERE h.cart_id = r.cart_id)"""
+
+SALES_OF_CHANNEL_SQL = """
+WITH {cte}
+SELECT 2000000000000000 + h.line_seq AS sale_id, f.ts AS sold_at, h.customer_name, h.product, h.qty,
+       h.amount, coalesce(f.channel = 'declared' AND f.answer = 'Sim', false) AS paid,
+       CASE WHEN coalesce(f.channel = 'declared' AND f.answer = 'Sim', false) THEN f.ts END AS paid_at,
+       f.ts AS recorded_at
+FROM first_requests f JOIN held_carts h ON h.cart_id = f.cart_id
+WHERE f.channel = '{channel}'"""
+
+CHECKOUT_ON_CREDIT_SQL = SALES_OF_CHANNEL_SQL.format(cte=FIRST_REQUESTS_CTE, channel="credit")
+
+CHECKOUT_DECLARED_SQL = SALES_OF_CHANNEL_SQL.format(cte=FIRST_REQUESTS_CTE, channel="declared")

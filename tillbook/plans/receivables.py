@@ -93,3 +93,76 @@ def settle_debt_requests(spark: SparkSession, data_dir: str, out_dir: str | None
                                                    _picks(spark, data_dir))
     write_snapshot(settled, join_path(out_dir, "ledger"))
     return write_snapshot(outcomes, join_path(out_dir, "outcomes"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; the test suite runs both and compares.
+
+UNPAID_SALES_SQL = """
+SELECT * FROM ledger_lines WHERE paid = false"""
+
+CUSTOMER_DEBT_SQL = """
+SELECT lower(customer_name) AS customer_key, count(*) AS open_lines,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS debt
+FROM ledger_lines WHERE paid = false GROUP BY 1"""
+
+CUSTOMERS_WITHOUT_DEBT_SQL = """
+SELECT shopper_id, customer_name, phone FROM shoppers s
+WHERE NOT EXISTS (SELECT 1 FROM ledger_lines l
+                  WHERE l.paid = false AND lower(l.customer_name) = lower(s.customer_name))"""
+
+TOP_DEBTORS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY debt DESC, customer_key) AS INTEGER) AS rank,
+         customer_key, debt, open_lines
+  FROM ({CUSTOMER_DEBT_SQL})) WHERE rank <= 10"""
+
+DEBTOR_CONTACT_LIST_SQL = f"""
+WITH debts AS ({CUSTOMER_DEBT_SQL}),
+phones AS (SELECT lower(customer_name) AS customer_key, list_sort(list_distinct(list(phone))) AS phones
+           FROM shoppers WHERE phone IS NOT NULL AND phone <> '' GROUP BY 1)
+SELECT d.customer_key, d.debt, coalesce(p.phones, CAST([] AS VARCHAR[])) AS phones
+FROM debts d LEFT JOIN phones p USING (customer_key)
+WHERE d.debt > 0"""
+
+DEBT_STATEMENT_SQL = """
+SELECT sale_id, customer_name, product, qty, amount, paid,
+       'R$: ' || CAST(amount AS VARCHAR) AS amount_text, strftime(sold_at, '%d/%m/%Y') AS sold_on
+FROM ledger_lines WHERE paid = false"""
+
+APPLY_DEBT_SELECTION_SQL = """
+WITH ticks AS (SELECT DISTINCT p.sale_id, lower(r.customer_name) AS k
+               FROM settle_picks p JOIN settle_requests r USING (request_id))
+SELECT l.sale_id, l.customer_name, l.amount, t.sale_id IS NOT NULL AS paid
+FROM ledger_lines l LEFT JOIN ticks t ON t.sale_id = l.sale_id AND t.k = lower(l.customer_name)
+WHERE l.paid = false"""
+
+SETTLEMENT_TOTALS_SQL = """
+WITH unpaid AS (SELECT sale_id, lower(customer_name) AS k, amount FROM ledger_lines WHERE paid = false),
+req AS (SELECT request_id, lower(customer_name) AS k, pay_mode FROM settle_requests),
+everything AS (SELECT k, sum(amount) AS s FROM unpaid GROUP BY k),
+picked AS (SELECT p.request_id, sum(u.amount) AS s
+           FROM (SELECT DISTINCT request_id, sale_id FROM settle_picks) p
+           JOIN req r USING (request_id) JOIN unpaid u ON u.sale_id = p.sale_id AND u.k = r.k
+           GROUP BY p.request_id),
+totals AS (
+  SELECT r.request_id, r.k AS customer_key, r.pay_mode,
+         CAST(coalesce(CASE WHEN r.pay_mode = 'all' THEN e.s
+                            WHEN r.pay_mode = 'selected' THEN p.s END, 0) AS DECIMAL(18,2)) AS total
+  FROM req r LEFT JOIN everything e ON e.k = r.k LEFT JOIN picked p USING (request_id))
+SELECT *, coalesce(pay_mode IN ('all', 'selected'), false) AND total > 0 AS accepted FROM totals"""
+
+SETTLE_ALL_DEBTS_SQL = """
+WITH firsts AS (
+  SELECT k, ts FROM (
+    SELECT lower(customer_name) AS k, ts,
+           row_number() OVER (PARTITION BY lower(customer_name) ORDER BY ts, request_id) AS rn
+    FROM settle_requests WHERE pay_mode = 'all') WHERE rn = 1),
+debts AS (SELECT lower(customer_name) AS k, sum(amount) AS s FROM ledger_lines WHERE paid = false GROUP BY 1),
+accepted AS (SELECT f.k, f.ts FROM firsts f JOIN debts d USING (k) WHERE d.s > 0)
+SELECT l.sale_id, l.sold_at, l.customer_name, l.product, l.qty, l.amount,
+       CASE WHEN l.paid = false AND a.k IS NOT NULL THEN true ELSE l.paid END AS paid,
+       CASE WHEN l.paid = false AND a.k IS NOT NULL THEN coalesce(l.paid_at, a.ts) ELSE l.paid_at END
+         AS paid_at,
+       l.recorded_at
+FROM ledger_lines l LEFT JOIN accepted a ON a.k = lower(l.customer_name)"""

@@ -54,3 +54,72 @@ def double_posted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sale_price_audit(_ledger(spark, data_dir), _prices(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; the test suite runs both and compares.
+
+DAILY_SALES_SUMMARY_SQL = """
+SELECT CAST(sold_at AS DATE) AS sale_date, count(*) AS lines, sum(amount) AS total,
+       coalesce(sum(amount) FILTER (WHERE paid AND paid_at = sold_at), 0) AS paid_at_sale,
+       count(DISTINCT lower(customer_name)) AS buyers
+FROM ledger_lines GROUP BY 1"""
+
+DAILY_COLLECTIONS_SQL = """
+SELECT CAST(paid_at AS DATE) AS paid_date, count(*) AS lines, sum(amount) AS collected
+FROM ledger_lines WHERE paid AND paid_at IS NOT NULL GROUP BY 1"""
+
+TOP_PRODUCTS_BY_MONTH_SQL = """
+SELECT month, rank, product, qty, amount FROM (
+  SELECT month, product, qty, amount,
+         CAST(row_number() OVER (PARTITION BY month ORDER BY qty DESC, amount DESC, product) AS INTEGER)
+           AS rank
+  FROM (SELECT strftime(sold_at, '%Y-%m') AS month, product, sum(qty) AS qty, sum(amount) AS amount
+        FROM ledger_lines GROUP BY 1, 2))
+WHERE rank <= 5"""
+
+REVENUE_BY_CATEGORY_SQL = """
+WITH current_versions AS (
+  SELECT product, category
+  FROM (SELECT *, row_number() OVER (PARTITION BY product
+                                     ORDER BY effective_at DESC NULLS LAST, price_id DESC) AS rn
+        FROM price_versions) WHERE rn = 1)
+SELECT c.category, count(*) AS lines, sum(l.amount) AS amount
+FROM ledger_lines l LEFT JOIN current_versions c USING (product)
+GROUP BY c.category"""
+
+CUSTOMER_SUMMARY_SQL = """
+SELECT lower(customer_name) AS customer_key, min(sold_at) AS first_sold_at, max(sold_at) AS last_sold_at,
+       count(*) AS lines, sum(amount) AS total,
+       coalesce(sum(amount) FILTER (WHERE paid = false), 0) AS unpaid
+FROM ledger_lines GROUP BY 1"""
+
+LEDGER_ANOMALIES_SQL = """
+WITH known AS (SELECT DISTINCT product FROM price_versions)
+SELECT sale_id, 'paid_null' AS issue FROM ledger_lines WHERE paid IS NULL
+UNION ALL SELECT sale_id, 'paid_no_date' FROM ledger_lines WHERE paid AND paid_at IS NULL
+UNION ALL SELECT sale_id, 'unpaid_dated' FROM ledger_lines WHERE paid = false AND paid_at IS NOT NULL
+UNION ALL SELECT sale_id, 'paid_before_sale' FROM ledger_lines WHERE paid_at < sold_at
+UNION ALL SELECT sale_id, 'zero_amount' FROM ledger_lines WHERE amount = 0
+UNION ALL SELECT sale_id, 'unknown_product' FROM ledger_lines l
+          WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.product = l.product)
+UNION ALL SELECT sale_id, 'recorded_later' FROM ledger_lines WHERE recorded_at > sold_at"""
+
+DOUBLE_POSTED_SALES_SQL = """
+SELECT r.sale_id, min(s.sale_id) AS original_sale_id, r.customer_name, r.amount
+FROM ledger_lines r JOIN ledger_lines s
+  ON s.customer_name = r.customer_name AND s.product = r.product AND s.qty = r.qty
+ AND s.amount = r.amount AND s.sale_id < r.sale_id
+ AND r.sold_at >= s.sold_at AND r.sold_at <= s.sold_at + INTERVAL 1 SECOND
+GROUP BY r.sale_id, r.customer_name, r.amount"""
+
+SALE_PRICE_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT sale_id, product, qty, amount, unit_price,
+         CAST(qty * unit_price AS DECIMAL(38,2)) AS expected,
+         CAST(amount - CAST(qty * unit_price AS DECIMAL(38,2)) AS DECIMAL(38,2)) AS difference
+  FROM (SELECT l.*, (SELECT v.unit_price FROM price_versions v
+                     WHERE v.product = l.product AND (v.effective_at IS NULL OR v.effective_at <= l.sold_at)
+                     ORDER BY v.effective_at DESC NULLS LAST, v.price_id DESC LIMIT 1) AS unit_price
+        FROM ledger_lines l))
+WHERE expected IS NULL OR expected <> amount"""
