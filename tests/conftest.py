@@ -7,16 +7,13 @@ The folder holding the test tables (``sf0.001``, ``sf0.01``, ``sf0.1`` and
 from __future__ import annotations
 
 import os
-import sys
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from tillbook.session import build_session, shared_dir  # noqa: E402
-from tillbook.sources.schemas import TABLES  # noqa: E402
+from tillbook.session import build_session, shared_dir
+from tillbook.sources.schemas import TABLES
 
 
 def data_root() -> str:

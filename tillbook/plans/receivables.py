@@ -68,6 +68,15 @@ def settlement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _picks(spark, data_dir))
 
 
+def update_sales_by_id(spark: SparkSession, data_dir: str, changes: DataFrame,
+                       out_dir: str | None = None) -> DataFrame:
+    """Replace ledger rows by id from ``changes`` and write the ledger as a new
+    snapshot, never over its input."""
+    out_dir = out_dir or new_output_dir(spark, "update_sales_by_id")
+    updated = ops.update_sales_by_id(_ledger(spark, data_dir), changes)
+    return write_snapshot(updated, join_path(out_dir, "ledger"))
+
+
 def settle_all_debts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every pay-everything request and write the ledger as a new snapshot."""
     out_dir = out_dir or new_output_dir(spark, "settle_all_debts")
