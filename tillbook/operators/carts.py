@@ -108,6 +108,12 @@ def priced_cart_events(actions: DataFrame, prices: DataFrame) -> DataFrame:
     # One shuffle by cart: deduplication, the per-cart cancel window and the
     # per-line fold below all reuse this partitioning.
     events = events.repartition("cart_id").dropDuplicates(["cart_id", "event_id"])
+    return mark_applicable(events, prices)
+
+
+def mark_applicable(events: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``unit_price`` (as of each event's time) and ``_apply`` to events
+    of known carts; works on a stream as well, the catalog being static."""
     known = attach_small(events, known_products(prices), "product", "left")
     priced = with_price_asof(known.withColumn("reason", add_reason()), prices, "ts")
     apply = (F.when(F.col("op") == "add", F.col("reason").isNull() & F.col("unit_price").isNotNull())

@@ -114,3 +114,8 @@ WHERE f.channel = '{channel}'"""
 CHECKOUT_ON_CREDIT_SQL = SALES_OF_CHANNEL_SQL.format(cte=FIRST_REQUESTS_CTE, channel="credit")
 
 CHECKOUT_DECLARED_SQL = SALES_OF_CHANNEL_SQL.format(cte=FIRST_REQUESTS_CTE, channel="declared")
+
+LEDGER_AFTER_CHECKOUTS_SQL = f"""
+SELECT * FROM ledger_lines
+UNION ALL ({CHECKOUT_ON_CREDIT_SQL})
+UNION ALL ({CHECKOUT_DECLARED_SQL})"""
