@@ -27,7 +27,7 @@ from tillbook.streaming.common import event_time, start, table_stream
 
 VERSION_SCHEMA = ("cart_id long, version long, product string, line_seq long, customer_name string, "
                   "qty long, unit_price decimal(18,2), amount decimal(18,2)")
-STATE_SCHEMA = "events string"
+STATE_SCHEMA = "events string, newest long"
 CENT = Decimal("0.01")
 
 
@@ -61,9 +61,8 @@ def _track_cart(lateness_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        events = json.loads(state.get[0]) if state.exists else []
+        events, newest = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], 0)
         seen = {e[0] for e in events}
-        newest = 0
         changed = False
         for pdf in batches:
             for row in pdf.itertuples(index=False):
@@ -76,7 +75,7 @@ def _track_cart(lateness_ms: int):
                 qty = None if pd.isna(row.qty) else int(row.qty)
                 name = None if row.customer_name is None or pd.isna(row.customer_name) else row.customer_name
                 events.append([int(row.event_id), row.op, row.product, qty, price, name, bool(row.applies)])
-        state.update((json.dumps(events),))
+        state.update((json.dumps(events), newest))
         state.setTimeoutTimestamp(max(newest + lateness_ms, state.getCurrentWatermarkMs() + 1))
         if not changed:
             return
@@ -105,10 +104,12 @@ def cart_versions(actions: DataFrame, prices: DataFrame, lateness: str = "4 days
 
 
 def run_cart_state(spark: SparkSession, source: str, prices: DataFrame, out_dir: str,
-                   file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+                   file_glob: str | None = None, available_now: bool = True,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the cart state stream from the action files in ``source``,
     writing cart versions under ``out_dir`` (file sink, exactly once)."""
-    stream = cart_versions(table_stream(spark, source, CART_ACTIONS, file_glob), prices)
+    source_rows = table_stream(spark, source, CART_ACTIONS, file_glob, max_files_per_trigger)
+    stream = cart_versions(source_rows, prices)
     writer = stream.writeStream.format("parquet").option("path", join_path(out_dir, "versions"))
     return start(writer, join_path(out_dir, "checkpoint"), available_now)
 

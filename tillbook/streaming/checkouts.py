@@ -22,8 +22,10 @@ def dedup_request_stream(requests: DataFrame, window: str = "2 hours") -> DataFr
 
 
 def run_dedup_checkouts(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
-                        window: str = "2 hours", available_now: bool = True) -> StreamingQuery:
-    stream = dedup_request_stream(table_stream(spark, source, CHECKOUT_REQUESTS, file_glob), window)
+                        window: str = "2 hours", available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    source_rows = table_stream(spark, source, CHECKOUT_REQUESTS, file_glob, max_files_per_trigger)
+    stream = dedup_request_stream(source_rows, window)
     writer = stream.writeStream.format("parquet").option("path", join_path(out_dir, "requests"))
     return start(writer, join_path(out_dir, "checkpoint"), available_now)
 

@@ -35,10 +35,11 @@ def ingest_batch(events_dir: str, quarantine_dir: str):
 
 
 def run_ingest_cart_actions(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest action files from ``source``: clean events by event day under
     ``events``, unusable ones with their reason under ``quarantine``."""
-    stream = distinct_deliveries(table_stream(spark, source, CART_ACTIONS, file_glob))
+    stream = distinct_deliveries(table_stream(spark, source, CART_ACTIONS, file_glob, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(
         ingest_batch(join_path(out_dir, "events"), join_path(out_dir, "quarantine")))
     return start(writer, join_path(out_dir, "checkpoint"), available_now)
@@ -62,10 +63,12 @@ def price_batch(prices_path: str, out_dir: str):
 
 def run_price_adds(spark: SparkSession, source: str, prices_path: str, out_dir: str,
                    file_glob: str | None = None, available_now: bool = True,
+                   max_files_per_trigger: int | None = None,
                    refresh: str = "10 seconds") -> StreamingQuery:
     """Price live adds; each micro-batch (at most ``refresh`` apart while
     running) re-reads the price table at ``prices_path``."""
-    adds = table_stream(spark, source, CART_ACTIONS, file_glob).where(F.col("op") == "add")
+    adds = table_stream(spark, source, CART_ACTIONS, file_glob, max_files_per_trigger)
+    adds = adds.where(F.col("op") == "add")
     writer = distinct_deliveries(adds).writeStream.foreachBatch(
         price_batch(prices_path, join_path(out_dir, "priced")))
     return start(writer, join_path(out_dir, "checkpoint"), available_now, processing_time=refresh)
@@ -94,14 +97,15 @@ def phone_batch(shoppers: DataFrame, winners_dir: str, directory_dir: str):
 
 
 def run_phone_updates(spark: SparkSession, source: str, shoppers_path: str, out_dir: str,
-                      file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+                      file_glob: str | None = None, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     shoppers = read_path(spark, shoppers_path, SHOPPERS)
     winners_dir = join_path(out_dir, "winners")
     empty = spark.createDataFrame([], "_key string, _update_id long, _phone string")
     directory_dir = join_path(out_dir, "directory")
     write_batch(empty, winners_dir, -1)
     write_batch(shoppers, directory_dir, -1)
-    stream = table_stream(spark, source, PHONE_ENTRIES, file_glob)
+    stream = table_stream(spark, source, PHONE_ENTRIES, file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(phone_batch(shoppers, winners_dir, directory_dir))
     return start(writer, join_path(out_dir, "checkpoint"), available_now)
 

@@ -22,11 +22,12 @@ def debt_updates(ledger: DataFrame) -> DataFrame:
 
 
 def run_customer_debt(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream ledger rows from ``source`` and write each micro-batch's updated
     keys to its own folder under ``out_dir``."""
     updates_dir = join_path(out_dir, "updates")
-    stream = debt_updates(table_stream(spark, source, LEDGER_LINES, file_glob))
+    stream = debt_updates(table_stream(spark, source, LEDGER_LINES, file_glob, max_files_per_trigger))
     writer = (stream.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, updates_dir, batch_id)))
     return start(writer, join_path(out_dir, "checkpoint"), available_now)
