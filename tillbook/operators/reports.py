@@ -73,12 +73,17 @@ def customer_summary(ledger: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(unpaid), F.lit(0)).cast(TOTAL).alias("unpaid")))
 
 
-def approx_distinct_buyers_by_day(ledger: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct buyers per sale day (HyperLogLog++, relative
-    standard deviation ``rsd``): a fixed-size sketch per day and task."""
+def approx_distinct_buyers_by_day(ledger: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct buyers (customer keys) per sale day.
+
+    Each task builds a HyperLogLog sketch per day with 2^``lg_config_k``
+    buckets (a few KB, however many rows) and the sketches are merged after
+    the shuffle. Small days stay in the sketch's exact list mode, so counts of
+    a handful of buyers are not blurred by bucket collisions.
+    """
+    sketch = F.hll_sketch_agg(customer_key("customer_name"), lg_config_k)
     return (ledger.groupBy(F.to_date("sold_at").alias("sale_date"))
-            .agg(F.approx_count_distinct(customer_key("customer_name"), rsd).cast("bigint")
-                 .alias("buyers")))
+            .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("buyers")))
 
 
 def approx_debt_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
