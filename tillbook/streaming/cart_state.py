@@ -4,9 +4,13 @@ Each cart's state is the set of its distinct events seen so far. When new
 events arrive the cart is refolded in ``event_id`` order, however the events
 arrived, and a new version of the cart is emitted: one row per line, or one
 row with a NULL product when the cart is empty. Once the input is drained the
-latest version of each cart equals the batch replay. A cart's state is
-dropped when the watermark (event time minus the allowed lateness) passes its
-newest event, which bounds the state to carts that can still change.
+latest version of each cart equals the batch replay.
+
+State is keyed by a hash bucket of carts rather than by cart: the Python
+stateful operator has a fixed cost per key and micro-batch, and carts are
+small and many. Within a bucket every cart is tracked on its own and dropped
+as soon as the watermark (event time minus the allowed lateness) passes its
+newest event, so a bucket holds only the carts that can still change.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +32,9 @@ from tillbook.streaming.common import event_time, start, table_stream
 
 VERSION_SCHEMA = ("cart_id long, version long, product string, line_seq long, customer_name string, "
                   "qty long, unit_price decimal(18,2), amount decimal(18,2)")
-STATE_SCHEMA = "events string, newest long"
+STATE_SCHEMA = "carts string"
 CENT = Decimal("0.01")
+BUCKETS = 2048
 
 
 def fold_events(events: list[list]) -> dict:
@@ -56,51 +62,74 @@ def fold_events(events: list[list]) -> dict:
     return lines
 
 
-def _track_cart(lateness_ms: int):
+OUTPUT_COLUMNS = ["cart_id", "version", "product", "line_seq", "customer_name", "qty", "unit_price", "amount"]
+
+
+def _track_bucket(lateness_ms: int):
     def track(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        events, newest = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], 0)
-        seen = {e[0] for e in events}
-        changed = False
+        carts = json.loads(state.get[0]) if state.exists else {}
+        changed = set()
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                newest = max(newest, int(pd.Timestamp(row.event_ts).value // 1_000_000))
-                if row.event_id in seen:
+            if pdf.empty:
+                continue
+            for cart, payload, ts in zip(pdf["cart_id"].tolist(), pdf["event"].tolist(),
+                                         pdf["event_ms"].tolist()):
+                event = json.loads(payload)
+                entry = carts.setdefault(str(cart), {"events": [], "newest": 0})
+                entry["newest"] = max(entry["newest"], ts)
+                if any(e[0] == event[0] for e in entry["events"]):
                     continue
-                seen.add(row.event_id)
-                changed = True
-                price = None if row.unit_price is None or pd.isna(row.unit_price) else str(row.unit_price)
-                qty = None if pd.isna(row.qty) else int(row.qty)
-                name = None if row.customer_name is None or pd.isna(row.customer_name) else row.customer_name
-                events.append([int(row.event_id), row.op, row.product, qty, price, name, bool(row.applies)])
-        state.update((json.dumps(events), newest))
-        state.setTimeoutTimestamp(max(newest + lateness_ms, state.getCurrentWatermarkMs() + 1))
-        if not changed:
-            return
-        lines = fold_events([[e[0], e[1], e[2], e[3], Decimal(e[4]) if e[4] is not None else None, e[5], e[6]]
-                             for e in events])
-        cart_id, version = int(key[0]), len(events)
-        rows = [(cart_id, version, product, seq, name, qty, price,
-                 None if price is None else (price * qty).quantize(CENT))
-                for product, (seq, name, qty, price) in lines.items()]
-        if not rows:
-            rows = [(cart_id, version, None, None, None, None, None, None)]
-        yield pd.DataFrame(rows, columns=["cart_id", "version", "product", "line_seq", "customer_name",
-                                          "qty", "unit_price", "amount"])
+                entry["events"].append(event)
+                changed.add(str(cart))
+        watermark = state.getCurrentWatermarkMs()
+        rows = []
+        for cart in changed:
+            rows.extend(_version_rows(int(cart), carts[cart]["events"]))
+        carts = {c: e for c, e in carts.items() if e["newest"] + lateness_ms > watermark}
+        if carts:
+            state.update((json.dumps(carts),))
+            state.setTimeoutTimestamp(max(min(e["newest"] for e in carts.values()) + lateness_ms,
+                                          watermark + 1))
+        elif state.exists:
+            state.remove()
+        if rows:
+            yield pd.DataFrame({c: np.array(v, dtype=object) for c, v in zip(OUTPUT_COLUMNS, zip(*rows))},
+                               copy=False)
     return track
 
 
+def _decode(event: list) -> list:
+    """Typed event from its text array (NULLs stay None)."""
+    event_id, op, product, qty, price, name, applies = event
+    return [int(event_id), op, product, None if qty is None else int(qty),
+            None if price is None else Decimal(price), name, applies == "true"]
+
+
+def _version_rows(cart_id: int, events: list) -> list[tuple]:
+    """Rows of a cart's new version: its lines, or one empty-cart marker."""
+    lines = fold_events([_decode(e) for e in events])
+    version = len(events)
+    rows = [(cart_id, version, product, seq, name, qty, price,
+             None if price is None else (price * qty).quantize(CENT))
+            for product, (seq, name, qty, price) in lines.items()]
+    return rows or [(cart_id, version, None, None, None, None, None, None)]
+
+
 def cart_versions(actions: DataFrame, prices: DataFrame, lateness: str = "4 days",
-                  lateness_ms: int = 4 * 86_400_000) -> DataFrame:
+                  lateness_ms: int = 4 * 86_400_000, buckets: int = BUCKETS) -> DataFrame:
     """Versions of each cart from a stream of cart actions."""
     events = actions.where(F.col("cart_id").isNotNull()).withColumn("_et", event_time("ts"))
     marked = mark_applicable(events.withWatermark("_et", lateness), prices)
-    slim = marked.select("cart_id", "event_id", "op", "product", "qty", "unit_price", "customer_name",
-                         F.col("_apply").alias("applies"), F.col("_et").alias("event_ts"))
-    return slim.groupBy("cart_id").applyInPandasWithState(
-        _track_cart(lateness_ms), VERSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    # Each event travels to Python as one JSON array [event_id, op, product,
+    # qty, price text, name, applies]: one text column converts far faster
+    # than seven typed ones.
+    event = F.to_json(F.array(F.col("event_id").cast("string"), "op", "product", F.col("qty").cast("string"),
+                              F.col("unit_price").cast("string"), "customer_name",
+                              F.col("_apply").cast("string")))
+    slim = marked.select(F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"), "cart_id",
+                         event.alias("event"), F.unix_millis("_et").alias("event_ms"), "_et")
+    return slim.groupBy("bucket").applyInPandasWithState(
+        _track_bucket(lateness_ms), VERSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_cart_state(spark: SparkSession, source: str, prices: DataFrame, out_dir: str,
