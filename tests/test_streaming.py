@@ -105,7 +105,7 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
     arrive(parts[2:], source)
     drain(intake.run_ingest_cart_actions(spark, source, out, max_files_per_trigger=1))
     clean, _ = cart_ops.ingest_cart_actions(read_table(spark, data_dir(FOLDER), "cart_actions"))
-    assert spark_rows(intake.ingested_events(spark, out)) == spark_rows(clean)
+    assert spark_rows(intake.ingested_events(spark, out)) == spark_rows(clean.select(*cart_ops.ACTION_COLUMNS))
 
 
 def test_price_adds_stream_equals_batch(spark, tmp_path):

@@ -44,11 +44,21 @@ def ingest_reason() -> F.Column:
 
 def ingest_cart_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapse repeated deliveries and split usable events from the
-    quarantine. Returns (clean events, quarantined events with ``reason``).
-    Missing products, names or odd quantities are kept; later jobs judge them."""
-    checked = distinct_events(actions).withColumn("reason", ingest_reason())
-    clean = checked.where(F.col("reason").isNull()).select(*ACTION_COLUMNS)
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "reason")
+    quarantine. Returns (clean events, quarantined events with ``reason``),
+    both with an ``event_day`` column. Missing products, names or odd
+    quantities are kept; later jobs judge them.
+
+    Copies of an event are identical, so they share a day. Range-partitioning
+    by (event_day, event_id) serves the deduplication without another shuffle,
+    gives each task a few consecutive days (few files per day when written by
+    day), and still splits a busy day over several tasks.
+    """
+    by_day = (actions.withColumn("event_day", F.to_date("ts"))
+              .repartitionByRange("event_day", "event_id")
+              .dropDuplicates(["event_day", "event_id"]))
+    checked = by_day.withColumn("reason", ingest_reason())
+    clean = checked.where(F.col("reason").isNull()).select(*ACTION_COLUMNS, "event_day")
+    quarantine = checked.where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "event_day", "reason")
     return clean, quarantine
 
 

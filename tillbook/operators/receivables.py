@@ -131,7 +131,7 @@ def apply_debt_selection(ledger: DataFrame, requests: DataFrame, picks: DataFram
     ticks = picked_lines(requests, picks).select("sale_id", "_key").distinct() \
         .withColumn("_ticked", F.lit(True))
     lines = unpaid_sales(ledger).withColumn("_key", customer_key("customer_name"))
-    return (lines.join(ticks, ["sale_id", "_key"], "left")
+    return (attach_small(lines, ticks, ["sale_id", "_key"], "left")
             .select("sale_id", "customer_name", "amount",
                     F.coalesce("_ticked", F.lit(False)).alias("paid")))
 
@@ -145,7 +145,7 @@ def settlement_totals(ledger: DataFrame, requests: DataFrame, picks: DataFrame)
                           "pay_mode")
     debts = customer_debt(ledger).select("customer_key", F.col("debt").alias("_all_total"))
     lines = unpaid_sales(ledger).select("sale_id", customer_key("customer_name").alias("_key"), "amount")
-    chosen = (picked_lines(requests, picks).join(lines, ["sale_id", "_key"])
+    chosen = (attach_small(lines, picked_lines(requests, picks), ["sale_id", "_key"], "inner")
               .groupBy("request_id").agg(F.sum("amount").alias("_sel_total")))
     mode = F.col("pay_mode")
     total = (F.when(mode == "all", F.col("_all_total"))

@@ -69,9 +69,8 @@ def ingest_cart_actions(spark: SparkSession, data_dir: str, out_dir: str | None
     day. Returns the clean events."""
     out_dir = out_dir or new_output_dir(spark, "ingest_cart_actions")
     clean, quarantine = ops.ingest_cart_actions(_actions(spark, data_dir))
-    write_snapshot(quarantine, join_path(out_dir, "quarantine"))
-    written = write_snapshot(clean.withColumn("event_day", F.to_date("ts")),
-                             join_path(out_dir, "events"), partition_by=["event_day"])
+    write_snapshot(quarantine.drop("event_day"), join_path(out_dir, "quarantine"))
+    written = write_snapshot(clean, join_path(out_dir, "events"), partition_by=["event_day"])
     return written.select(*ops.ACTION_COLUMNS)
 
 
