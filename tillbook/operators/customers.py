@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillbook.functions.joins import BROADCAST_ROW_LIMIT
 from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import customer_key, first_word, title_case
 
 VALID_PHONE = r"^[0-9]{8,11}$"
+# Escape character for LIKE patterns that no name contains (patterns have no escape).
+NO_ESCAPE = "\u0001"
 
 
 def title_case_names(shoppers: DataFrame) -> DataFrame:
@@ -82,9 +85,31 @@ def apply_phone_winners(shoppers: DataFrame, winners: DataFrame) -> DataFrame:
                          .otherwise(F.col("phone")).alias("phone"))
 
 
-def update_customer_phones(shoppers: DataFrame, entries: DataFrame) -> DataFrame:
-    """The directory after applying the valid phone entries (latest per name)."""
-    return apply_phone_winners(shoppers, phone_winners(entries))
+def update_customer_phones(shoppers: DataFrame, entries: DataFrame, match: str = "exact",
+                           pattern_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The directory after applying the valid phone entries.
+
+    ``match="exact"`` (the bulk path) matches lowered names by equality and the
+    latest entry per name wins. ``match="pattern"`` reads each entry's name as
+    a case-insensitive LIKE pattern over whole directory names ('%' any run,
+    '_' one character, no escape), and each directory row takes the latest
+    matching entry. Pattern matching is a theta join: the entries are
+    broadcast to the directory scan, so it is refused when more than
+    ``pattern_limit`` distinct patterns would have to be shipped.
+    """
+    winners = phone_winners(entries)
+    if match == "exact":
+        return apply_phone_winners(shoppers, winners)
+    if match != "pattern":
+        raise ValueError(f"unknown match mode {match!r}")
+    if winners.count() > pattern_limit:
+        raise ValueError("too many distinct name patterns to match by pattern; use match='exact'")
+    cond = F.expr(f"lower(customer_name) LIKE _key ESCAPE '{NO_ESCAPE}'")
+    joined = shoppers.join(F.broadcast(winners), cond, "left")
+    best = F.max(F.struct(F.col("_update_id"), F.col("_phone")))
+    return (joined.groupBy("shopper_id", "customer_name", "phone").agg(best.alias("_w"))
+            .select("shopper_id", "customer_name",
+                    F.coalesce(F.col("_w._phone"), F.col("phone")).alias("phone")))
 
 
 def with_needs_phone(directory: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ leaves the outer ranges open.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources.schemas import LEDGER_LINES
 from tillbook.sources.tables import conform
@@ -58,3 +59,30 @@ def read_ledger_source(spark: SparkSession, url: str, schema: str, table: str =
     props.setdefault("customSchema", LEDGER_CUSTOM_SCHEMA)
     raw = read_jdbc_table(spark, url, schema, table, "sale_id", num_partitions, props)
     return conform(raw, LEDGER_LINES)
+
+
+def append_sales_jdbc(new_sales: DataFrame, url: str, schema: str, table: str = "ledger_lines",
+                      properties: dict[str, str] | None = None) -> DataFrame:
+    """Append sale rows to a database ledger table, skipping sale ids it
+    already holds. Returns the rows written.
+
+    Only ids within the batch's own id range are read back from the table.
+    A JDBC append commits per task, so a failed run can leave part of a batch
+    written; running it again writes only the missing rows.
+    """
+    spark = new_sales.sparkSession
+    options = dict(properties or {})
+    batch = new_sales.select(*[f.name for f in LEDGER_LINES.fields]).dropDuplicates(["sale_id"])
+    batch = batch.checkpoint(eager=True)
+    bounds = batch.agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return batch
+    source = qualified_name(schema, table)
+    existing = (spark.read.format("jdbc").options(**options).option("url", url)
+                .option("query", f"SELECT sale_id FROM {source} "
+                                 f"WHERE sale_id BETWEEN {int(bounds['lo'])} AND {int(bounds['hi'])}")
+                .load().select(F.col("sale_id").cast("bigint").alias("sale_id")))
+    fresh = batch.join(existing, "sale_id", "left_anti").checkpoint(eager=True)
+    (fresh.write.format("jdbc").options(**options).option("url", url).option("dbtable", source)
+     .mode("append").save())
+    return fresh
