@@ -20,6 +20,7 @@ CASES = [
     (catalog.product_catalog, catalog.PRODUCT_CATALOG_SQL),
     (catalog.distinct_categories, catalog.DISTINCT_CATEGORIES_SQL),
     (catalog.price_changes, catalog.PRICE_CHANGES_SQL),
+    (catalog.catalog_anomalies, catalog.CATALOG_ANOMALIES_SQL),
     (customers.scan_customers, customers.SCAN_CUSTOMERS_SQL),
     (customers.title_case_names, customers.TITLE_CASE_NAMES_SQL),
     (customers.first_names, customers.FIRST_NAMES_SQL),
@@ -60,6 +61,7 @@ CASES = [
     (reports.ledger_anomalies, reports.LEDGER_ANOMALIES_SQL),
     (reports.double_posted_sales, reports.DOUBLE_POSTED_SALES_SQL),
     (reports.sale_price_audit, reports.SALE_PRICE_AUDIT_SQL),
+    (reports.payment_delays, reports.PAYMENT_DELAYS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -133,3 +133,25 @@ def with_current_price(facts: DataFrame, prices: DataFrame, out_col: str = "unit
 def known_products(prices: DataFrame) -> DataFrame:
     """Distinct product names of the catalog, with a ``_known`` marker."""
     return prices.select("product").distinct().withColumn("_known", F.lit(True))
+
+
+def catalog_anomalies(prices: DataFrame) -> DataFrame:
+    """Price versions that need a look, one row per (price_id, issue):
+    'undated' (no effective date), 'tied_date' (another version of the same
+    product starts the same day), 'null_price', 'null_category', and
+    'name_variant' (the product text differs from another product only by
+    case or blanks, which makes it a separate product)."""
+    norm = F.trim(F.regexp_replace(F.lower("product"), r"(?U)\s+", " "))
+    variants = (prices.select("product").distinct().groupBy(norm.alias("_norm"))
+                .agg(F.count(F.lit(1)).alias("_texts")).where(F.col("_texts") > 1)
+                .withColumn("_variant", F.lit(True)).drop("_texts"))
+    ties = (prices.where(F.col("effective_at").isNotNull()).groupBy("product", "effective_at")
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            .withColumn("_tied", F.lit(True)).drop("_n"))
+    checked = attach_small(attach_small(prices.withColumn("_norm", norm), variants, "_norm", "left"),
+                           ties, ["product", "effective_at"], "left")
+    rules = [("undated", F.col("effective_at").isNull()), ("tied_date", F.col("_tied").isNotNull()),
+             ("null_price", F.col("unit_price").isNull()), ("null_category", F.col("category").isNull()),
+             ("name_variant", F.col("_variant").isNotNull())]
+    issues = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
+    return checked.select("price_id", "product", F.explode(F.array_compact(issues)).alias("issue"))

@@ -32,6 +32,10 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_changes(_scan_price_history(spark, data_dir))
 
 
+def catalog_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.catalog_anomalies(_scan_price_history(spark, data_dir))
+
+
 def catalog_by_category(spark: SparkSession, data_dir: str, category: str | None,
                         enabled: bool = True) -> DataFrame:
     return ops.catalog_by_category(_scan_price_history(spark, data_dir), category, enabled)
@@ -81,3 +85,14 @@ SELECT product, price_id, effective_at, unit_price,
 FROM price_versions
 WHERE effective_at IS NOT NULL
 WINDOW w AS (PARTITION BY product ORDER BY effective_at, price_id)"""
+
+CATALOG_ANOMALIES_SQL = r"""
+WITH normed AS (SELECT *, trim(regexp_replace(lower(product), '\s+', ' ', 'g')) AS norm FROM price_versions),
+variants AS (SELECT norm FROM (SELECT DISTINCT product, norm FROM normed) GROUP BY norm HAVING count(*) > 1),
+ties AS (SELECT product, effective_at FROM price_versions WHERE effective_at IS NOT NULL
+         GROUP BY product, effective_at HAVING count(*) > 1)
+SELECT price_id, product, 'undated' AS issue FROM price_versions WHERE effective_at IS NULL
+UNION ALL SELECT p.price_id, p.product, 'tied_date' FROM price_versions p JOIN ties t USING (product, effective_at)
+UNION ALL SELECT price_id, product, 'null_price' FROM price_versions WHERE unit_price IS NULL
+UNION ALL SELECT price_id, product, 'null_category' FROM price_versions WHERE category IS NULL
+UNION ALL SELECT price_id, product, 'name_variant' FROM normed WHERE norm IN (SELECT norm FROM variants)"""

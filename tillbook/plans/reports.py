@@ -56,6 +56,10 @@ def sale_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sale_price_audit(_ledger(spark, data_dir), _prices(spark, data_dir))
 
 
+def payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.payment_delays(_ledger(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their own names) stating what
 # the jobs above return; the test suite runs both and compares.
 
@@ -123,3 +127,14 @@ SELECT * FROM (
                      ORDER BY v.effective_at DESC NULLS LAST, v.price_id DESC LIMIT 1) AS unit_price
         FROM ledger_lines l))
 WHERE expected IS NULL OR expected <> amount"""
+
+PAYMENT_DELAYS_SQL = """
+WITH paid AS (
+  SELECT lower(customer_name) AS customer_key,
+         date_diff('microsecond', sold_at, paid_at) AS us,
+         date_diff('microsecond', sold_at, paid_at) // 86400000000 AS days
+  FROM ledger_lines WHERE paid AND paid_at IS NOT NULL AND paid_at >= sold_at)
+SELECT customer_key, count(*) AS paid_lines, count(*) FILTER (WHERE us = 0) AS paid_at_sale,
+       count(*) FILTER (WHERE us > 0) AS paid_later, avg(days) FILTER (WHERE us > 0) AS avg_days_later,
+       max(days) FILTER (WHERE us > 0) AS max_days_later
+FROM paid GROUP BY customer_key"""
