@@ -54,9 +54,15 @@ def staged(tmp_path, name):
     return parts, str(source)
 
 
+_clock = [1_700_000_000]
+
+
 def arrive(files, source):
+    """Land files in order: the file source reads files by modification time."""
     for f in files:
-        shutil.copy(f, source)
+        dest = shutil.copy(f, source)
+        _clock[0] += 60
+        os.utime(dest, (_clock[0], _clock[0]))
 
 
 def drain(query):
@@ -126,7 +132,10 @@ def test_phone_updates_newest_entry_wins_in_any_order(spark, tmp_path):
     source.mkdir()
     step = math.ceil(table.num_rows / PARTS)
     for i in range(PARTS):
-        pq.write_table(reversed_rows.slice(i * step, step), str(source / f"part-{i:03d}.parquet"))
+        path = str(source / f"part-{i:03d}.parquet")
+        pq.write_table(reversed_rows.slice(i * step, step), path)
+        _clock[0] += 60
+        os.utime(path, (_clock[0], _clock[0]))
     out = str(tmp_path / "out")
     shoppers_path = table_path(data_dir(FOLDER), "shoppers")
     drain(intake.run_phone_updates(spark, str(source), shoppers_path, out, max_files_per_trigger=1))
