@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.joins import attach_small
 from tillbook.sources.schemas import LEDGER_COLUMNS, LEDGER_LINES
@@ -15,14 +16,21 @@ def append_sales(new_sales: DataFrame, target_path: str) -> DataFrame:
     added once and existing rows are never changed. Returns the rows added.
 
     Only the batch's ids are shipped to the ledger scan (after a size check),
-    which reads just the ``sale_id`` column: the ledger is never shuffled.
+    which reads just the ``sale_id`` column within the batch's id range: the
+    ledger is never shuffled.
     The rows to add are checkpointed before the write, so the append does
     not read the folder it writes, and a rerun after a failure finds the
     committed rows and adds nothing twice.
     """
     spark = new_sales.sparkSession
-    batch = new_sales.select(*LEDGER_COLUMNS).dropDuplicates(["sale_id"])
-    existing = read_path(spark, target_path, LEDGER_LINES).select("sale_id")
+    batch = new_sales.select(*LEDGER_COLUMNS).dropDuplicates(["sale_id"]).checkpoint(eager=True)
+    bounds = batch.agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return batch
+    # The batch's id range reaches the Parquet scan as a pushed filter, so row
+    # groups whose sale_id statistics miss it are skipped, not read.
+    existing = (read_path(spark, target_path, LEDGER_LINES).select("sale_id")
+                .where(F.col("sale_id").between(bounds["lo"], bounds["hi"])))
     present = attach_small(existing, batch.select("sale_id"), "sale_id", "left_semi")
     fresh = batch.join(present, "sale_id", "left_anti").checkpoint(eager=True)
     fresh.write.mode("append").parquet(target_path)
