@@ -25,12 +25,21 @@ def distinct_deliveries(actions: DataFrame, window: str = "10 minutes") -> DataF
 
 
 def ingest_batch(events_dir: str, quarantine_dir: str):
+    """Micro-batch writer splitting usable events from the quarantine. The
+    batch is kept while both outputs are written, so the micro-batch (and its
+    deduplication) runs once; clean events are range-partitioned by day before
+    the by-day write, so each task writes few files."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", ingest_reason())
-        write_batch(checked.where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "reason"),
-                    quarantine_dir, batch_id)
-        clean = checked.where(F.col("reason").isNull()).select(*ACTION_COLUMNS)
-        write_batch(clean.withColumn("event_day", F.to_date("ts")), events_dir, batch_id, ["event_day"])
+        checked = batch.withColumn("reason", ingest_reason()).persist()
+        try:
+            write_batch(checked.where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "reason"),
+                        quarantine_dir, batch_id)
+            clean = (checked.where(F.col("reason").isNull()).select(*ACTION_COLUMNS)
+                     .withColumn("event_day", F.to_date("ts"))
+                     .repartitionByRange("event_day", "event_id"))
+            write_batch(clean, events_dir, batch_id, ["event_day"])
+        finally:
+            checked.unpersist()
     return ingest
 
 
@@ -89,6 +98,7 @@ def phone_batch(shoppers: DataFrame, winners_dir: str, directory_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(phone_winners(batch), winners_dir, batch_id)
+        # Later steps read the winners back from their folder, not the batch.
         so_far = read_batches(spark, winners_dir).where(F.col(BATCH_COLUMN) <= batch_id)
         best = (so_far.groupBy("_key").agg(F.max(F.struct("_update_id", "_phone")).alias("_w"))
                 .select("_key", F.col("_w._update_id").alias("_update_id"), F.col("_w._phone").alias("_phone")))
