@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.joins import attach_small
 from tillbook.operators.checkout import ID_OFFSET, REQUEST_COLUMNS, dedup_checkouts, sales_from_checkouts
 from tillbook.session import join_path
 from tillbook.sources.schemas import CHECKOUT_REQUESTS, HELD_CARTS
@@ -44,8 +45,11 @@ def post_batch(held: DataFrame, ledger_path: str, carts_dir: str, id_offset: int
     """
     def post(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        first = dedup_checkouts(batch)
         done = read_batches(spark, carts_dir).where(F.col(BATCH_COLUMN) < batch_id).select("cart_id")
-        first = dedup_checkouts(batch).join(done, "cart_id", "left_anti")
+        # Only this batch's carts are shipped to the scan of the cart log.
+        seen = attach_small(done, first.select("cart_id"), "cart_id", "left_semi")
+        first = first.join(seen, "cart_id", "left_anti")
         write_batch(first, carts_dir, batch_id)
         checked_out = spark.read.parquet(join_path(carts_dir, f"{BATCH_COLUMN}={batch_id}"))
         append_sales(sales_from_checkouts(checked_out, held, id_offset), ledger_path)
