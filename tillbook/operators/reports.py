@@ -115,6 +115,10 @@ def ledger_anomalies(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     return (checked.select("sale_id", F.explode(F.array_compact(issues)).alias("issue")))
 
 
+SECOND_US = 1_000_000
+HOUR_US = 3_600 * SECOND_US
+
+
 def double_posted_sales(ledger: DataFrame) -> DataFrame:
     """Lines written twice by a repeated checkout: same name, product, qty and
     amount as an earlier-id line sold at most one second before (or at the
@@ -122,13 +126,22 @@ def double_posted_sales(ledger: DataFrame) -> DataFrame:
 
     A range window over each (name, product, qty, amount) in time order finds
     the smallest id within the second before each line, so no pairs of lines
-    are ever formed."""
-    w = (Window.partitionBy("customer_name", "product", "qty", "amount")
-         .orderBy(F.col("_t")).rangeBetween(-1_000_000, 0))
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                             F.col("sold_at"))
-    marked = ledger.withColumn("_t", micros).withColumn("_orig", F.min("sale_id").over(w))
-    return (marked.where(F.col("_orig") < F.col("sale_id"))
+    are ever formed. The window is also split by hour, so one customer buying
+    the same thing all year (the house account) is spread over many tasks;
+    lines from the last second of an hour are copied into the next hour as
+    look-back candidates only, which keeps repeats across the hour exact.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = (ledger.select("sale_id", "customer_name", "product", "qty", "amount",
+                           F.timestamp_diff("MICROSECOND", epoch, F.col("sold_at")).alias("_t"))
+             .withColumn("_hour", F.floor(F.col("_t") / F.lit(HOUR_US))))
+    own = timed.withColumn("_own", F.lit(True))
+    carried = (timed.where(F.col("_t") >= (F.col("_hour") + 1) * F.lit(HOUR_US) - F.lit(SECOND_US))
+               .withColumn("_hour", F.col("_hour") + 1).withColumn("_own", F.lit(False)))
+    w = (Window.partitionBy("customer_name", "product", "qty", "amount", "_hour")
+         .orderBy(F.col("_t")).rangeBetween(-SECOND_US, 0))
+    marked = own.unionByName(carried).withColumn("_orig", F.min("sale_id").over(w))
+    return (marked.where(F.col("_own") & (F.col("_orig") < F.col("sale_id")))
             .select("sale_id", F.col("_orig").alias("original_sale_id"), "customer_name", "amount"))
 
 
