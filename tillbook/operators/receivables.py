@@ -109,9 +109,10 @@ def scan_customer_sales(ledger: DataFrame, pattern: str) -> DataFrame:
 def update_sales_by_id(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace whole ledger rows by ``sale_id`` from ``changes``: all eight
     other columns come from the change, NULLs included. Unknown ids are
-    ignored; nothing is inserted."""
+    ignored; nothing is inserted. A change set small enough is broadcast, so
+    the ledger is not shuffled."""
     incoming = changes.select(*[F.col(c).alias(f"_new_{c}") for c in LEDGER_COLUMNS])
-    joined = ledger.join(incoming, ledger["sale_id"] == incoming["_new_sale_id"], "left")
+    joined = attach_small(ledger, incoming, F.col("sale_id") == F.col("_new_sale_id"), "left")
     matched = F.col("_new_sale_id").isNotNull()
     return joined.select("sale_id", *[F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
                                       for c in LEDGER_COLUMNS[1:]])
