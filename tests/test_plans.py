@@ -41,10 +41,10 @@ def test_replay_shuffles_events_once_by_cart(spark):
     plan = plan_text(carts.replay_cart_events(spark, data_dir("sf0.01")))
     tree = plan.split("\n\n")[0]
     shuffles = sum(1 for line in tree.splitlines() if "- Exchange (" in line)
-    # One shuffle of the events by cart; the other two build the catalog
-    # lookups, which are then broadcast.
-    assert shuffles == 3
-    assert tree.count("BroadcastExchange") == 2
+    # One shuffle of the events by cart; the other builds the per-product
+    # version arrays, which are then broadcast.
+    assert shuffles == 2
+    assert tree.count("BroadcastExchange") == 1
 
 
 def test_global_position_spans_many_partitions(spark):

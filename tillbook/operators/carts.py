@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.joins import attach_small
 from tillbook.functions.text import money_text
-from tillbook.operators.catalog import known_products, with_current_price, with_price_asof
+from tillbook.operators.catalog import (known_products, price_asof, with_current_price, with_price_asof,
+                                       with_price_history)
 from tillbook.sources.schemas import MONEY
 
 CART_OPS = ["add", "adjust", "remove", "cancel"]
@@ -124,11 +125,14 @@ def priced_cart_events(actions: DataFrame, prices: DataFrame) -> DataFrame:
 def mark_applicable(events: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``unit_price`` (as of each event's time) and ``_apply`` to events
     of known carts; works on a stream as well, the catalog being static."""
-    known = attach_small(events, known_products(prices), "product", "left")
-    priced = with_price_asof(known.withColumn("reason", add_reason()), prices, "ts")
+    # One catalog join serves both the known-product check and the price.
+    known = (with_price_history(events, prices)
+             .withColumn("_known", F.when(F.col("_versions").isNotNull(), F.lit(True))))
+    priced = (known.withColumn("reason", add_reason())
+              .withColumn("unit_price", price_asof("_versions", "ts")))
     apply = (F.when(F.col("op") == "add", F.col("reason").isNull() & F.col("unit_price").isNotNull())
              .otherwise(F.coalesce(F.col("op").isin("adjust", "remove", "cancel"), F.lit(False))))
-    return priced.withColumn("_apply", apply).drop("_known")
+    return priced.withColumn("_apply", apply).drop("_known", "_versions")
 
 
 def fold_cart_lines(events: DataFrame) -> DataFrame:

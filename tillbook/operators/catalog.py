@@ -116,12 +116,21 @@ def with_price_asof(facts: DataFrame, prices: DataFrame, ts_col: str,
     facts after a size check, so the facts are never shuffled by product: a
     best-selling product cannot pile its rows into one task.
     """
-    history = price_history_by_product(prices)
+    return with_price_history(facts, prices).withColumn(out_col, price_asof("_versions", ts_col)) \
+        .drop("_versions")
+
+
+def with_price_history(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Attach ``_versions``, the product's sorted versions (NULL for a product
+    the catalog does not know), after a size check."""
+    return attach_small(facts, price_history_by_product(prices), "product", "left")
+
+
+def price_asof(versions: str, ts_col: str) -> Column:
+    """Price of the newest version in ``versions`` applicable at ``ts_col``."""
     ts = F.col(ts_col)
-    joined = attach_small(facts, history, "product", "left")
-    applicable = F.filter("_versions", lambda v: v["effective_at"].isNull() | (v["effective_at"] <= ts))
-    return (joined.withColumn(out_col, F.try_element_at(applicable, F.lit(-1))["unit_price"])
-            .drop("_versions"))
+    applicable = F.filter(versions, lambda v: v["effective_at"].isNull() | (v["effective_at"] <= ts))
+    return F.try_element_at(applicable, F.lit(-1))["unit_price"]
 
 
 def with_current_price(facts: DataFrame, prices: DataFrame, out_col: str = "unit_price") -> DataFrame:
