@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.joins import attach_small
 from tillbook.functions.text import money_text
-from tillbook.operators.catalog import (known_products, price_asof, with_current_price, with_price_asof,
-                                       with_price_history)
+from tillbook.operators.catalog import price_asof, with_price_history
 from tillbook.sources.schemas import MONEY
 
 CART_OPS = ["add", "adjust", "remove", "cancel"]
@@ -71,11 +69,17 @@ def add_reason(known_col: str = "_known") -> F.Column:
             .when(F.col("qty").isNull() | ~F.col("qty").between(1, 10), F.lit("bad_quantity")))
 
 
-def checked_adds(actions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Distinct add events with their reject ``reason`` (NULL = accepted)."""
+def checked_adds(actions: DataFrame, prices: DataFrame, keep_versions: bool = False) -> DataFrame:
+    """Distinct add events with their reject ``reason`` (NULL = accepted).
+
+    The catalog is joined once, as per-product version arrays: a product is
+    known when it has versions, and with ``keep_versions`` the arrays stay on
+    the rows (``_versions``) to price them without another join."""
     adds = distinct_events(actions.where(F.col("op") == "add"))
-    return (attach_small(adds, known_products(prices), "product", "left")
-            .withColumn("reason", add_reason()).drop("_known"))
+    checked = (with_price_history(adds, prices)
+               .withColumn("_known", F.when(F.col("_versions").isNotNull(), F.lit(True)))
+               .withColumn("reason", add_reason()).drop("_known"))
+    return checked if keep_versions else checked.drop("_versions")
 
 
 def validate_cart_adds(actions: DataFrame, prices: DataFrame) -> DataFrame:
@@ -86,19 +90,22 @@ def validate_cart_adds(actions: DataFrame, prices: DataFrame) -> DataFrame:
                                                 "qty", "reason")
 
 
-def accepted_adds(actions: DataFrame, prices: DataFrame) -> DataFrame:
-    return checked_adds(actions, prices).where(F.col("reason").isNull()).drop("reason")
+def accepted_adds(actions: DataFrame, prices: DataFrame, keep_versions: bool = False) -> DataFrame:
+    return checked_adds(actions, prices, keep_versions).where(F.col("reason").isNull()).drop("reason")
 
 
 def price_cart_adds(actions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Accepted adds with the current version's unit price, whatever their time."""
-    return (with_current_price(accepted_adds(actions, prices), prices)
+    """Accepted adds with the current version's unit price, whatever their time
+    (the newest of the product's sorted versions)."""
+    current = F.try_element_at(F.col("_versions"), F.lit(-1))["unit_price"]
+    return (accepted_adds(actions, prices, keep_versions=True).withColumn("unit_price", current)
             .select("event_id", "cart_id", "customer_name", "product", "qty", "unit_price"))
 
 
 def price_cart_adds_asof(actions: DataFrame, prices: DataFrame) -> DataFrame:
     """Accepted adds priced at the version in force at their ``ts``."""
-    return (with_price_asof(accepted_adds(actions, prices), prices, "ts")
+    return (accepted_adds(actions, prices, keep_versions=True)
+            .withColumn("unit_price", price_asof("_versions", "ts"))
             .select("event_id", "cart_id", "customer_name", "product", "qty", "ts", "unit_price"))
 
 

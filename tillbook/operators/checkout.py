@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.carts import (HELD_COLUMNS, checked_adds, fold_cart_lines,
                                       priced_cart_events)
-from tillbook.operators.catalog import with_price_asof
+from tillbook.operators.catalog import price_asof
 from tillbook.sources.schemas import LEDGER_COLUMNS
 
 ID_OFFSET = 2_000_000_000_000_000
@@ -109,7 +109,8 @@ def refused_checkouts(checkouts: DataFrame, lines: DataFrame, held: DataFrame,
 def rejected_adds(actions: DataFrame, prices: DataFrame) -> DataFrame:
     """Adds that cannot go into a cart, with the reason; accepted adds with no
     price in force at their time are rejected as 'no_price'."""
-    checked = with_price_asof(checked_adds(actions, prices), prices, "ts")
+    checked = checked_adds(actions, prices, keep_versions=True) \
+        .withColumn("unit_price", price_asof("_versions", "ts"))
     reason = F.coalesce(F.col("reason"), F.when(F.col("unit_price").isNull(), F.lit("no_price")))
     return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("event_id", "cart_id", "customer_name", "ts", "product", "qty", "reason"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.carts import ACTION_COLUMNS, checked_adds, ingest_reason
-from tillbook.operators.catalog import with_current_price
+from tillbook.operators.carts import ACTION_COLUMNS, ingest_reason, price_cart_adds
 from tillbook.operators.customers import apply_phone_winners, phone_winners
 from tillbook.session import join_path
 from tillbook.sources.schemas import CART_ACTIONS, PHONE_ENTRIES, PRICE_VERSIONS, SHOPPERS
@@ -63,10 +62,7 @@ def price_batch(prices_path: str, out_dir: str):
     this batch."""
     def price(batch: DataFrame, batch_id: int) -> None:
         prices = read_path(batch.sparkSession, prices_path, PRICE_VERSIONS)
-        accepted = checked_adds(batch, prices).where(F.col("reason").isNull())
-        priced = with_current_price(accepted, prices).select(
-            "event_id", "cart_id", "customer_name", "product", "qty", "unit_price")
-        write_batch(priced, out_dir, batch_id)
+        write_batch(price_cart_adds(batch, prices), out_dir, batch_id)
     return price
 
 
