@@ -43,6 +43,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, Decimal):

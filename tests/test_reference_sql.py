@@ -62,6 +62,7 @@ CASES = [
     (reports.double_posted_sales, reports.DOUBLE_POSTED_SALES_SQL),
     (reports.sale_price_audit, reports.SALE_PRICE_AUDIT_SQL),
     (reports.payment_delays, reports.PAYMENT_DELAYS_SQL),
+    (reports.customer_name_variants, reports.CUSTOMER_NAME_VARIANTS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

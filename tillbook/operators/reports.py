@@ -170,3 +170,21 @@ def payment_delays(ledger: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("_later"), F.lit(1))).alias("paid_later"),
                  F.avg(F.when(F.col("_later"), F.col("_days"))).alias("avg_days_later"),
                  F.max(F.when(F.col("_later"), F.col("_days"))).cast("bigint").alias("max_days_later")))
+
+
+def customer_name_variants(ledger: DataFrame) -> DataFrame:
+    """Customer keys whose ledger lines spell the name in more than one way
+    (case or trailing blanks), with each spelling and its line count, most
+    used first: the names to clean before they split or merge customers.
+    Lines are counted per (key, spelling) before the per-key step, so a busy
+    customer adds one row per spelling, not per line."""
+    spellings = (ledger.groupBy(customer_key("customer_name").alias("customer_key"), "customer_name")
+                 .agg(F.count(F.lit(1)).alias("lines")))
+    per_key = spellings.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("lines").alias("lines"),
+        F.sort_array(F.collect_list(F.struct((-F.col("lines")).alias("_rank"), "customer_name", "lines")))
+        .alias("_v"))
+    return (per_key.where(F.col("spellings") > 1)
+            .select("customer_key", "spellings", "lines",
+                    F.transform("_v", lambda v: F.struct(v["customer_name"].alias("customer_name"),
+                                                         v["lines"].alias("lines"))).alias("variants")))

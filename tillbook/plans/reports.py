@@ -60,6 +60,10 @@ def payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.payment_delays(_ledger(spark, data_dir))
 
 
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.customer_name_variants(_ledger(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their own names) stating what
 # the jobs above return; the test suite runs both and compares.
 
@@ -138,3 +142,10 @@ SELECT customer_key, count(*) AS paid_lines, count(*) FILTER (WHERE us = 0) AS p
        count(*) FILTER (WHERE us > 0) AS paid_later, avg(days) FILTER (WHERE us > 0) AS avg_days_later,
        max(days) FILTER (WHERE us > 0) AS max_days_later
 FROM paid GROUP BY customer_key"""
+
+CUSTOMER_NAME_VARIANTS_SQL = """
+WITH spellings AS (SELECT lower(customer_name) AS customer_key, customer_name, count(*) AS lines
+                   FROM ledger_lines GROUP BY 1, 2)
+SELECT customer_key, count(*) AS spellings, sum(lines) AS lines,
+       list({'customer_name': customer_name, 'lines': lines} ORDER BY lines DESC, customer_name) AS variants
+FROM spellings GROUP BY customer_key HAVING count(*) > 1"""
