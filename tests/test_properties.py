@@ -293,3 +293,17 @@ def test_settle_jobs_write_new_snapshots(spark, tmp_path):
     assert settled.count() == read_table(spark, folder, "ledger_lines").count()
     outcomes = receivable_jobs.settle_debt_requests(spark, folder, str(tmp_path / "b"))
     assert outcomes.count() == read_table(spark, folder, "settle_requests").count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_checkout_outcomes_account_for_every_cart(spark, folder):
+    requests, held, actions, prices = tables(spark, folder, "checkout_requests", "held_carts", "cart_actions",
+                                             "price_versions")
+    out = checkout.checkout_outcomes(requests, held, actions, prices).collect()
+    assert all(r.carts == r.on_credit + r.paid + r.declared_unpaid + r.refused for r in out)
+    assert sum(r.carts for r in out) == requests.select("cart_id").distinct().count()
+    repeats = requests.groupBy("cart_id").count().where("count > 1").count()
+    assert sum(r.resubmitted for r in out) == repeats
+    firsts = checkout.dedup_checkouts(requests).where(F.col("channel") == "credit")
+    held_on_credit = checkout.checkouts_with_items(firsts, held).count()
+    assert sum(r.on_credit for r in out) >= held_on_credit
