@@ -133,12 +133,6 @@ def price_asof(versions: str, ts_col: str) -> Column:
     return F.try_element_at(applicable, F.lit(-1))["unit_price"]
 
 
-def with_current_price(facts: DataFrame, prices: DataFrame, out_col: str = "unit_price") -> DataFrame:
-    """Attach the current version's price for each row's ``product``."""
-    cur = current_prices(prices).select("product", F.col("unit_price").alias(out_col))
-    return attach_small(facts, cur, "product", "left")
-
-
 def known_products(prices: DataFrame) -> DataFrame:
     """Distinct product names of the catalog, with a ``_known`` marker."""
     return prices.select("product").distinct().withColumn("_known", F.lit(True))
