@@ -74,3 +74,13 @@ def test_like_pattern_keeps_regex_characters_literal(spark):
     assert matched("x\\Ey") == ["x\\Ey"]
     assert matched("(_)") == ["(1)"]
     assert matched("a._%") == ["a.b*", "a.bb"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
+    from tillbook.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"customer_debt", "replay_cart_events", "settle_debt_requests", "stream_cart_state"} <= set(jobs)
+    out = str(tmp_path / "debt")
+    assert main(["run", "top_debtors", "--data", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
