@@ -118,7 +118,9 @@ def test_price_adds_stream_equals_batch(spark, tmp_path):
     parts, source = staged(tmp_path, "cart_actions")
     out = str(tmp_path / "out")
     prices_path = table_path(data_dir(FOLDER), "price_versions")
-    arrive(parts, source)
+    arrive(parts[:3], source)
+    drain(intake.run_price_adds(spark, source, prices_path, out, max_files_per_trigger=1))
+    arrive(parts[3:], source)
     drain(intake.run_price_adds(spark, source, prices_path, out, max_files_per_trigger=1))
     actions = read_table(spark, data_dir(FOLDER), "cart_actions")
     prices = read_table(spark, data_dir(FOLDER), "price_versions")
@@ -138,6 +140,13 @@ def test_phone_updates_newest_entry_wins_in_any_order(spark, tmp_path):
         os.utime(path, (_clock[0], _clock[0]))
     out = str(tmp_path / "out")
     shoppers_path = table_path(data_dir(FOLDER), "shoppers")
+    landed = sorted(str(p) for p in source.iterdir())
+    later = tmp_path / "later"
+    later.mkdir()
+    for path in landed[2:]:
+        shutil.move(path, later / os.path.basename(path))
+    drain(intake.run_phone_updates(spark, str(source), shoppers_path, out, max_files_per_trigger=1))
+    arrive(sorted(str(p) for p in later.iterdir()), str(source))
     drain(intake.run_phone_updates(spark, str(source), shoppers_path, out, max_files_per_trigger=1))
     batch = customer_ops.update_customer_phones(read_table(spark, data_dir(FOLDER), "shoppers"),
                                                 read_table(spark, data_dir(FOLDER), "phone_entries"))
