@@ -59,7 +59,9 @@ def post_checkouts(spark: SparkSession, data_dir: str, ledger_path: str, report_
     actions = read_table(spark, data_dir, "cart_actions")
     prices = read_table(spark, data_dir, "price_versions")
     held = _held(spark, data_dir)
-    first = ops.dedup_checkouts(_requests(spark, data_dir)).checkpoint(eager=True)
+    # The first request per cart is a cheap grouped minimum, recomputed where
+    # used; the rebuilt cart lines (a replay) are checkpointed once.
+    first = ops.dedup_checkouts(_requests(spark, data_dir))
     lines = ops.cart_lines_at_checkout(first, held, actions, prices).checkpoint(eager=True)
     write_snapshot(ops.rejected_adds(actions, prices), join_path(report_dir, "rejected_adds"))
     write_snapshot(ops.refused_checkouts(first, lines, held, actions),
