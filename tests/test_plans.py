@@ -84,3 +84,18 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     out = str(tmp_path / "debt")
     assert main(["run", "top_debtors", "--data", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_dimension_above_the_limit_is_not_broadcast(spark):
+    from tillbook.functions.joins import attach_small
+
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    small = attach_small(fact, dim, "k", "left", row_limit=50)
+    large = attach_small(fact, dim, "k", "left", row_limit=49)
+    assert "BroadcastExchange" in plan_text(small)
+    assert spark_rows_of(small) == spark_rows_of(large)
+
+
+def spark_rows_of(df):
+    return sorted(tuple(r) for r in df.collect())

@@ -21,6 +21,8 @@ def attach_small(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     what keeps a hot key (one product or customer holding a third of the rows)
     from landing in a single task.
     """
-    if dim.count() <= row_limit:
+    # Counting stops after row_limit + 1 rows: a large dimension is not
+    # counted in full just to learn that it will be shuffled.
+    if dim.limit(row_limit + 1).count() <= row_limit:
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
