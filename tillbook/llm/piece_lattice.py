@@ -56,7 +56,7 @@ class Lattice:
         self.longest = max(map(len, names))
         powers = [pow(_BASE, i, 1 << 64) for i in range(self.longest + 1)]
         self.powers = np.array(powers, dtype=np.uint64)
-        keys = np.array([sum(ord(c) * powers[len(n) - 1 - i] for i, c in enumerate(n)) % (1 << 64) for n in names], dtype=np.uint64)
+        keys = np.array([sum((ord(c) + 1) * powers[len(n) - 1 - i] for i, c in enumerate(n)) % (1 << 64) for n in names], dtype=np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(plain, dtype=np.int64)[order]
         self.scores = np.array([pieces.get_score(i) for i in plain])[order]
@@ -75,7 +75,7 @@ class Lattice:
         """Cut words of one length and remember their ids."""
         size = len(words[0])
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        last, piece = (self._merged if self.merges else self._best_path)(letters.reshape(-1, size).astype(np.uint64))
+        last, piece = (self._merged if self.merges else self._best_path)(letters.reshape(-1, size).astype(np.uint64) + np.uint64(1))
         for word, steps, found in zip(words, last.tolist(), piece.tolist()):
             ids, end = [], size
             while end:
