@@ -63,7 +63,7 @@ class Lattice:
         self.merges = bool((self.scores == np.round(self.scores)).all())  # ranks are whole numbers
         self.bytes_score = 4 * (self.scores.min() - 10)
         self.texts = {i: n.replace(BLANK, " ").encode() for i, n in zip(plain, names)} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.known: dict[str, array] = {}
+        self.known: dict[str, bytes] = {}
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id and score of the pieces with these hashes; -1 and minus infinity where there is none."""
@@ -76,16 +76,21 @@ class Lattice:
         size = len(words[0])
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         last, piece = (self._merged if self.merges else self._best_path)(letters.reshape(-1, size).astype(np.uint64) + np.uint64(1))
-        for word, steps, found in zip(words, last.tolist(), piece.tolist()):
-            ids, end = [], size
-            while end:
-                if found[end] >= 0:
-                    ids.append(found[end])
-                else:
-                    letter = word[end - 1].replace(MARKED, BLANK)
-                    ids += [self.byte_ids[b] for b in reversed(letter.encode("utf-8", "surrogatepass"))]
-                end -= steps[end]
-            self.known[word] = array("I", reversed(ids))
+        ends, row = np.zeros(piece.shape, dtype=bool), np.arange(len(words))
+        at = np.full(len(words), size)
+        while len(row):  # back from the end, all words at once
+            ends[row, at] = True
+            at = at - last[row, at]
+            row, at = row[at > 0], at[at > 0]
+        data = piece[ends].astype("<u4").tobytes()
+        bounds = (4 * np.concatenate([[0], np.cumsum(ends.sum(axis=1))])).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
+        for row in np.flatnonzero(((piece < 0) & ends).any(axis=1)).tolist():  # words with bytes
+            found = array("I")
+            for end in np.flatnonzero(ends[row]).tolist():
+                letter = words[row][end - 1].replace(MARKED, BLANK).encode("utf-8", "surrogatepass")
+                found.extend([int(piece[row, end])] if piece[row, end] >= 0 else [self.byte_ids[b] for b in letter])
+            self.known[words[row]] = found.tobytes()
 
     def _merged(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Length and id of the piece that ends at each position, by merging neighbours."""
@@ -94,27 +99,37 @@ class Lattice:
         for i in range(size):
             prefix[:, i + 1] = prefix[:, i] * np.uint64(_BASE) + letters[:, i]
         part = lambda row, start, length: prefix[row, start + length] - prefix[row, start] * self.powers[length]
-        length = np.ones((many, size), dtype=np.int64)  # of the piece that starts here, 0 if none does
+        length = np.ones((many, size), dtype=np.int64)  # of the piece that starts here
+        last = np.ones((many, size + 1), dtype=np.int64)  # of the piece that ends here
+        starts = np.ones((many, size), dtype=bool)
+        score = np.full((many, size), -np.inf)  # of this piece joined with the next one
+
+        def rate(row: np.ndarray, start: np.ndarray, both: np.ndarray) -> None:
+            fits = both <= self.longest
+            score[row[~fits], start[~fits]] = -np.inf
+            row, start, both = row[fits], start[fits], both[fits]
+            score[row, start] = self._find(part(row, start, both))[1]
+
+        row, start = np.nonzero(starts[:, :-1])
+        rate(row, start, np.full(len(row), 2))
         active = np.arange(many)
         while len(active):
-            own, start = np.nonzero(length[active])
-            row = active[own]
-            joins = (row[1:] == row[:-1]) & (length[row[:-1], start[:-1]] + length[row[1:], start[1:]] <= self.longest)
-            own, row, first, second = own[:-1][joins], row[:-1][joins], start[:-1][joins], start[1:][joins]
-            both = length[row, first] + length[row, second]
-            score = np.full((len(active), size), -np.inf)
-            score[own, first] = self._find(part(row, first, both))[1]
-            best = score.argmax(axis=1)
-            merging = np.isfinite(score[np.arange(len(active)), best])
+            best = score[active].argmax(axis=1)
+            merging = np.isfinite(score[active, best])
             active, best = active[merging], best[merging]
             after = best + length[active, best]
-            length[active, best] += length[active, after]
-            length[active, after] = 0
-        row, start = np.nonzero(length)
-        last, piece = np.zeros((many, size + 1), dtype=np.int64), np.full((many, size + 1), -1)
-        end = start + length[row, start]
-        last[row, end] = length[row, start]
-        piece[row, end] = self._find(part(row, start, length[row, start]))[0]
+            joined = length[active, best] + length[active, after]
+            end = best + joined
+            starts[active, after], score[active, after], score[active, best] = False, -np.inf, -np.inf
+            length[active, best] = last[active, end] = joined
+            more = end < size
+            rate(active[more], best[more], joined[more] + length[active[more], end[more]])
+            more = best > 0
+            before = last[active[more], best[more]]
+            rate(active[more], best[more] - before, before + joined[more])
+        row, start = np.nonzero(starts)
+        piece = np.full((many, size + 1), -1)
+        piece[row, start + length[row, start]] = self._find(part(row, start, length[row, start]))[0]
         return last, piece
 
     def _best_path(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +162,7 @@ class Lattice:
             many = max(1, BLOCK // length)
             for at in range(0, len(words), many):
                 self._cut(words[at:at + many])
-        return [array("I", b"".join([self.known[w].tobytes() for w in own])) for own in units]
+        return [array("I", b"".join(map(self.known.__getitem__, own))) for own in units]
 
     def decode(self, ids: array) -> str:
         return b"".join([self.texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
