@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tests.conftest import data_dir, normalize_rows, spark_rows
 from tillbook.operators import carts, checkout, customers, receivables, reports, settlement
 from tillbook.plans import checkout as checkout_jobs
 from tillbook.plans import receivables as receivable_jobs
+from tillbook.sources.schemas import LEDGER_LINES, SETTLE_PICKS, SETTLE_REQUESTS
 from tillbook.sources.tables import read_table
 
 FOLDERS = ["odd", "sf0.01"]
@@ -88,7 +91,7 @@ def test_settlement_conserves_debt_and_pays_nothing_twice(spark, folder):
 
     paid = outcomes.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
     assert total_debt(ledger) == total_debt(after) + paid
-    again, second = settlement.settle_in_order(after, requests.where(F.col("pay_mode") == "all"), picks)
+    again, second = settlement.settle_in_order(after, requests, picks)
     assert second.where("accepted").count() == 0
     assert spark_rows(again) == spark_rows(after)
 
@@ -307,3 +310,21 @@ def test_checkout_outcomes_account_for_every_cart(spark, folder):
     firsts = checkout.dedup_checkouts(requests).where(F.col("channel") == "credit")
     held_on_credit = checkout.checkouts_with_items(firsts, held).count()
     assert sum(r.on_credit for r in out) >= held_on_credit
+
+
+@pytest.mark.parametrize("lowest", [0, -300])
+def test_many_requests_of_one_customer_settle_in_order(spark, lowest):
+    rng = np.random.default_rng(6)
+    start = datetime(2025, 1, 1)
+    lines = [(i, start, ["Ana", "ana", "Rui"][i % 3], "p", 1, Decimal(int(rng.integers(lowest, 400))) / 100 if i % 7 else ZERO,
+              bool(i % 11 == 0), None, start) for i in range(600)]
+    asks = [(i, ["ANA", "rui"][i % 2], start + timedelta(minutes=int(rng.integers(50))), "all" if i > 76 else ["selected", None, "tudo", "selected"][i % 4])
+            for i in range(80)]
+    ticks = [(int(rng.integers(80)), int(rng.integers(620))) for _ in range(400)]
+    ledger = spark.createDataFrame(lines, LEDGER_LINES)
+    requests = spark.createDataFrame(asks, SETTLE_REQUESTS)
+    picks = spark.createDataFrame(ticks, SETTLE_PICKS)
+    after, outcomes = settlement.settle_in_order(ledger, requests, picks)
+    want_lines, want_out = brute_settle(ledger.collect(), requests.collect(), picks.collect())
+    assert {r.request_id: (r.customer_key, r.total, r.accepted, r.reason) for r in outcomes.collect()} == want_out
+    assert {r.sale_id: r.asDict() for r in after.collect()} == want_lines

@@ -21,6 +21,7 @@ from tillbook.operators import carts as cart_ops
 from tillbook.operators import checkout as checkout_ops
 from tillbook.operators import customers as customer_ops
 from tillbook.operators import receivables as receivable_ops
+from tillbook.plans import streams
 from tillbook.sources.tables import read_path, read_table, table_path
 from tillbook.sources.schemas import LEDGER_LINES
 from tillbook.streaming import cart_state, checkouts, intake, ledger
@@ -185,3 +186,17 @@ def test_append_sales_stream_posts_each_sale_once(spark, tmp_path, restart_at):
                 .unionByName(checkout_ops.checkout_on_credit(held, requests))
                 .unionByName(checkout_ops.checkout_declared(held, requests)))
     assert spark_rows(read_path(spark, ledger_path, LEDGER_LINES)) == spark_rows(expected)
+
+
+@pytest.mark.parametrize("job", ["stream_cart_state", "stream_dedup_checkouts", "stream_append_sales", "stream_customer_debt",
+                                 "stream_ingest_cart_actions", "stream_price_adds", "stream_phone_updates"])
+def test_tables_in_several_files_give_the_same_result(spark, tmp_path, job):
+    folder = tmp_path / "tables"
+    for name in ("cart_actions", "checkout_requests", "ledger_lines", "phone_entries", "price_versions", "held_carts", "shoppers"):
+        split_table(name, str(folder / f"{name}.parquet"), 3)
+    run, out = getattr(streams, job), str(tmp_path / "out")
+    split, whole = run(spark, str(folder), out), run(spark, data_dir(FOLDER))
+    if job == "stream_dedup_checkouts":  # which request of a cart is kept depends on the order of files
+        split, whole = split.select("cart_id"), whole.select("cart_id")
+    assert spark_rows(split) == spark_rows(whole) and whole.count() > 0
+    assert run(spark, str(folder), out).count() == whole.count()  # a second run adds nothing

@@ -33,6 +33,13 @@ def available_jobs() -> dict:
     return jobs
 
 
+def typed_params(job, given: dict[str, str]) -> dict:
+    """Parameters as the types that ``job`` declares for them, such as ``bool`` for ``false``."""
+    declared = {n: str(p.annotation) for n, p in inspect.signature(job).parameters.items()}
+    kinds = {"bool": lambda v: {"true": True, "false": False}[v.lower()], "int": int, "float": float}
+    return {n: kinds.get(declared.get(n, ""), str)(v) for n, v in given.items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillbook")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -53,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    params = dict(p.split("=", 1) for p in args.param)
+    params = typed_params(jobs[args.job], dict(p.split("=", 1) for p in args.param))
 
     from tillbook.session import build_session
     spark = build_session(args.master)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import shared_dir
+from tillbook.session import shared_dir, stored
 
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -24,7 +24,7 @@ def with_global_position(df: DataFrame, order_cols: list, name: str = "position"
     shared_dir(df.sparkSession)
     ordered = (df.orderBy(*order_cols)
                .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+               .transform(stored))
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

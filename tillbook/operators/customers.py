@@ -18,6 +18,8 @@ from tillbook.functions.joins import BROADCAST_ROW_LIMIT
 from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import customer_key, first_word, title_case
 
+from tillbook.session import stored
+
 VALID_PHONE = r"^[0-9]{8,11}$"
 # Escape character for LIKE patterns that no name contains (patterns have no escape).
 NO_ESCAPE = "\u0001"
@@ -160,8 +162,8 @@ def namesake_groups(shoppers: DataFrame) -> DataFrame:
                            normalized_phone("phone").alias("_p"))
     links = (rows.select("shopper_id", F.concat(F.lit("n:"), "_n").alias("link"))
              .unionByName(rows.select("shopper_id", F.concat(F.lit("p:"), "_p").alias("link")))
-             .where(F.col("link").isNotNull()).distinct()).checkpoint(eager=True)
-    labels = shoppers.select("shopper_id", F.col("shopper_id").alias("group_id")).checkpoint(eager=True)
+             .where(F.col("link").isNotNull()).distinct()).transform(stored)
+    labels = shoppers.select("shopper_id", F.col("shopper_id").alias("group_id")).transform(stored)
     while True:
         by_link = (links.join(labels, "shopper_id")
                    .groupBy("link").agg(F.min("group_id").alias("_lab")))
@@ -170,7 +172,7 @@ def namesake_groups(shoppers: DataFrame) -> DataFrame:
         updated = (labels.join(spread, "shopper_id", "left")
                    .select("shopper_id", F.least("group_id", F.coalesce("_lab", "group_id")).alias("group_id"),
                            (F.col("_lab") < F.col("group_id")).alias("_changed"))
-                   .checkpoint(eager=True))
+                   .transform(stored))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("shopper_id", "group_id")
         if changed == 0:

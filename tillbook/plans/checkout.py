@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import checkout as ops
 from tillbook.operators.checkout import ID_OFFSET
-from tillbook.session import join_path, new_output_dir
+from tillbook.session import join_path, new_output_dir, stored
 from tillbook.sources.schemas import LEDGER_COLUMNS, LEDGER_LINES
 from tillbook.sources.sinks import append_sales
-from tillbook.sources.tables import read_path, read_table, write_snapshot
+from tillbook.sources.tables import finish_snapshot, read_path, read_table
 
 
 def _requests(spark, data_dir):
@@ -62,9 +62,9 @@ def post_checkouts(spark: SparkSession, data_dir: str, ledger_path: str, report_
     # The first request per cart is a cheap grouped minimum, recomputed where
     # used; the rebuilt cart lines (a replay) are checkpointed once.
     first = ops.dedup_checkouts(_requests(spark, data_dir))
-    lines = ops.cart_lines_at_checkout(first, held, actions, prices).checkpoint(eager=True)
-    write_snapshot(ops.rejected_adds(actions, prices), join_path(report_dir, "rejected_adds"))
-    write_snapshot(ops.refused_checkouts(first, lines, held, actions),
+    lines = ops.cart_lines_at_checkout(first, held, actions, prices).transform(stored)
+    finish_snapshot(ops.rejected_adds(actions, prices), join_path(report_dir, "rejected_adds"))
+    finish_snapshot(ops.refused_checkouts(first, lines, held, actions),
                    join_path(report_dir, "refused_checkouts"))
     return append_sales(ops.sales_from_checkouts(first, lines, id_offset), ledger_path)
 
@@ -76,7 +76,7 @@ def checkout_carts_to_ledger(spark: SparkSession, data_dir: str, out_dir: str |
     the appended ledger is returned."""
     out_dir = out_dir or new_output_dir(spark, "checkout_carts_to_ledger")
     ledger_path = join_path(out_dir, "ledger")
-    write_snapshot(read_table(spark, data_dir, "ledger_lines"), ledger_path)
+    finish_snapshot(read_table(spark, data_dir, "ledger_lines"), ledger_path)
     post_checkouts(spark, data_dir, ledger_path, join_path(out_dir, "reports"), id_offset)
     return read_path(spark, ledger_path, LEDGER_LINES).select(*LEDGER_COLUMNS)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.session import stored
 from tillbook.sources.schemas import LEDGER_LINES
 from tillbook.sources.tables import conform
 
@@ -73,7 +74,7 @@ def append_sales_jdbc(new_sales: DataFrame, url: str, schema: str, table: str =
     spark = new_sales.sparkSession
     options = dict(properties or {})
     batch = new_sales.select(*[f.name for f in LEDGER_LINES.fields]).dropDuplicates(["sale_id"])
-    batch = batch.checkpoint(eager=True)
+    batch = batch.transform(stored)
     bounds = batch.agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi")).first()
     if bounds["lo"] is None:
         return batch
@@ -82,7 +83,7 @@ def append_sales_jdbc(new_sales: DataFrame, url: str, schema: str, table: str =
                 .option("query", f"SELECT sale_id FROM {source} "
                                  f"WHERE sale_id BETWEEN {int(bounds['lo'])} AND {int(bounds['hi'])}")
                 .load().select(F.col("sale_id").cast("bigint").alias("sale_id")))
-    fresh = batch.join(existing, "sale_id", "left_anti").checkpoint(eager=True)
+    fresh = batch.join(existing, "sale_id", "left_anti").transform(stored)
     (fresh.write.format("jdbc").options(**options).option("url", url).option("dbtable", source)
      .mode("append").save())
     return fresh

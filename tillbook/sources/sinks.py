@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.joins import attach_small
+from tillbook.session import stored
 from tillbook.sources.schemas import LEDGER_COLUMNS, LEDGER_LINES
 from tillbook.sources.tables import read_path
 
@@ -23,7 +24,7 @@ def append_sales(new_sales: DataFrame, target_path: str) -> DataFrame:
     committed rows and adds nothing twice.
     """
     spark = new_sales.sparkSession
-    batch = new_sales.select(*LEDGER_COLUMNS).dropDuplicates(["sale_id"]).checkpoint(eager=True)
+    batch = new_sales.select(*LEDGER_COLUMNS).dropDuplicates(["sale_id"]).transform(stored)
     bounds = batch.agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi")).first()
     if bounds["lo"] is None:
         return batch
@@ -32,6 +33,6 @@ def append_sales(new_sales: DataFrame, target_path: str) -> DataFrame:
     existing = (read_path(spark, target_path, LEDGER_LINES).select("sale_id")
                 .where(F.col("sale_id").between(bounds["lo"], bounds["hi"])))
     present = attach_small(existing, batch.select("sale_id"), "sale_id", "left_semi")
-    fresh = batch.join(present, "sale_id", "left_anti").checkpoint(eager=True)
+    fresh = batch.join(present, "sale_id", "left_anti").transform(stored)
     fresh.write.mode("append").parquet(target_path)
     return fresh

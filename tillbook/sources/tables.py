@@ -7,6 +7,7 @@ filter pushdown still apply to everything a job puts on top.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +56,12 @@ def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price version, old, undated and future ones included."""
     return read_table(spark, data_dir, "price_versions")
+
+
+def finish_snapshot(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new table at ``path``, unless an earlier run has finished it."""
+    spark = df.sparkSession
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:  # nothing there, or a write that never finished
+        df.write.mode("append").parquet(path)

@@ -1,155 +1,56 @@
-"""Live cart contents from the cart action stream.
+"""Live carts: what is in every cart now, from the stream of cart actions.
 
-Each cart's state is the set of its distinct events seen so far. When new
-events arrive the cart is refolded in ``event_id`` order, however the events
-arrived, and a new version of the cart is emitted: one row per line, or one
-row with a NULL product when the cart is empty. Once the input is drained the
-latest version of each cart equals the batch replay.
-
-State is keyed by a hash bucket of carts rather than by cart: the Python
-stateful operator has a fixed cost per key and micro-batch, and carts are
-small and many. Within a bucket every cart is tracked on its own and dropped
-as soon as the watermark (event time minus the allowed lateness) passes its
-newest event, so a bucket holds only the carts that can still change.
+The state keeps each cart's events and is never dropped, so a cart may rest for
+weeks and events may land in any order. A micro-batch replays only the carts that it
+touched, with the same job as the batch replay, and writes them as a new version.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillbook.operators.carts import mark_applicable
+from tillbook.operators.carts import ACTION_COLUMNS, replay_cart_events
 from tillbook.session import join_path
 from tillbook.sources.schemas import CART_ACTIONS
-from tillbook.streaming.common import event_time, start, table_stream
-
-VERSION_SCHEMA = ("cart_id long, version long, product string, line_seq long, customer_name string, "
-                  "qty long, unit_price decimal(18,2), amount decimal(18,2)")
-STATE_SCHEMA = "carts string"
-CENT = Decimal("0.01")
-BUCKETS = 2048
-
-
-def fold_events(events: list[list]) -> dict:
-    """Lines of one cart from its events [event_id, op, product, qty, price,
-    name, apply], applied in event_id order after the last cancel."""
-    events = sorted(events, key=lambda e: e[0])
-    cancels = [e[0] for e in events if e[1] == "cancel" and e[6]]
-    last_cancel = max(cancels) if cancels else None
-    lines: dict = {}
-    for event_id, op, product, qty, price, name, apply in events:
-        if not apply or op == "cancel" or (last_cancel is not None and event_id < last_cancel):
-            continue
-        line = lines.get(product)
-        if op == "add":
-            if line is None:
-                lines[product] = [event_id, name, qty, price]
-            else:
-                line[2] += qty
-        elif op == "adjust" and line is not None:
-            line[2] += qty or 0
-            if line[2] <= 0:
-                del lines[product]
-        elif op == "remove":
-            lines.pop(product, None)
-    return lines
-
-
-OUTPUT_COLUMNS = ["cart_id", "version", "product", "line_seq", "customer_name", "qty", "unit_price", "amount"]
-
-
-def _track_bucket(lateness_ms: int):
-    def track(key, batches, state):
-        carts = json.loads(state.get[0]) if state.exists else {}
-        changed = set()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for cart, payload, ts in zip(pdf["cart_id"].tolist(), pdf["event"].tolist(),
-                                         pdf["event_ms"].tolist()):
-                event = json.loads(payload)
-                entry = carts.setdefault(str(cart), {"events": [], "newest": 0})
-                entry["newest"] = max(entry["newest"], ts)
-                if any(e[0] == event[0] for e in entry["events"]):
-                    continue
-                entry["events"].append(event)
-                changed.add(str(cart))
-        watermark = state.getCurrentWatermarkMs()
-        rows = []
-        for cart in changed:
-            rows.extend(_version_rows(int(cart), carts[cart]["events"]))
-        carts = {c: e for c, e in carts.items() if e["newest"] + lateness_ms > watermark}
-        if carts:
-            state.update((json.dumps(carts),))
-            state.setTimeoutTimestamp(max(min(e["newest"] for e in carts.values()) + lateness_ms,
-                                          watermark + 1))
-        elif state.exists:
-            state.remove()
-        if rows:
-            yield pd.DataFrame({c: np.array(v, dtype=object) for c, v in zip(OUTPUT_COLUMNS, zip(*rows))},
-                               copy=False)
-    return track
-
-
-def _decode(event: list) -> list:
-    """Typed event from its text array (NULLs stay None)."""
-    event_id, op, product, qty, price, name, applies = event
-    return [int(event_id), op, product, None if qty is None else int(qty),
-            None if price is None else Decimal(price), name, applies == "true"]
+from tillbook.streaming.common import BATCH_COLUMN, read_batches, start, table_stream, write_batch
 
 
-def _version_rows(cart_id: int, events: list) -> list[tuple]:
-    """Rows of a cart's new version: its lines, or one empty-cart marker."""
-    lines = fold_events([_decode(e) for e in events])
-    version = len(events)
-    rows = [(cart_id, version, product, seq, name, qty, price,
-             None if price is None else (price * qty).quantize(CENT))
-            for product, (seq, name, qty, price) in lines.items()]
-    return rows or [(cart_id, version, None, None, None, None, None, None)]
+def cart_events(actions: DataFrame) -> DataFrame:
+    """All distinct events of each cart so far, for carts that a micro-batch touches."""
+    events = F.collect_set(F.struct(*ACTION_COLUMNS)).alias("events")
+    return actions.where(F.col("cart_id").isNotNull()).groupBy("cart_id").agg(events)
 
 
-def cart_versions(actions: DataFrame, prices: DataFrame, lateness: str = "4 days",
-                  lateness_ms: int = 4 * 86_400_000, buckets: int = BUCKETS) -> DataFrame:
-    """Versions of each cart from a stream of cart actions."""
-    events = actions.where(F.col("cart_id").isNotNull()).withColumn("_et", event_time("ts"))
-    marked = mark_applicable(events.withWatermark("_et", lateness), prices)
-    # Each event travels to Python as one JSON array [event_id, op, product,
-    # qty, price text, name, applies]: one text column converts far faster
-    # than seven typed ones.
-    event = F.to_json(F.array(F.col("event_id").cast("string"), "op", "product", F.col("qty").cast("string"),
-                              F.col("unit_price").cast("string"), "customer_name",
-                              F.col("_apply").cast("string")))
-    slim = marked.select(F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"), "cart_id",
-                         event.alias("event"), F.unix_millis("_et").alias("event_ms"), "_et")
-    return slim.groupBy("bucket").applyInPandasWithState(
-        _track_bucket(lateness_ms), VERSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def replay_batch(prices: DataFrame, versions_dir: str):
+    """Micro-batch writer of the touched carts: their lines, or an empty array."""
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            line = F.struct("product", "line_seq", "customer_name", "qty", "unit_price", "amount")
+            lines = replay_cart_events(batch.select(F.explode("events").alias("e")).select("e.*"), prices)
+            full = lines.groupBy("cart_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+            empty = F.array().cast(full.schema["lines"].dataType)
+            carts = batch.select("cart_id").join(full, "cart_id", "left")
+            write_batch(carts.select("cart_id", F.coalesce("lines", empty).alias("lines")), versions_dir, batch_id)
+        finally:
+            batch.unpersist()
+    return replay
 
 
 def run_cart_state(spark: SparkSession, source: str, prices: DataFrame, out_dir: str,
                    file_glob: str | None = None, available_now: bool = True,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the cart state stream from the action files in ``source``,
-    writing cart versions under ``out_dir`` (file sink, exactly once)."""
-    source_rows = table_stream(spark, source, CART_ACTIONS, file_glob, max_files_per_trigger)
-    stream = cart_versions(source_rows, prices)
-    writer = stream.writeStream.format("parquet").option("path", join_path(out_dir, "versions"))
+    """Start the cart state stream from the action files in ``source``, writing the
+    carts that each micro-batch changes under ``out_dir``."""
+    stream = cart_events(table_stream(spark, source, CART_ACTIONS, file_glob, max_files_per_trigger))
+    writer = stream.writeStream.outputMode("update").foreachBatch(replay_batch(prices, join_path(out_dir, "versions")))
     return start(writer, join_path(out_dir, "checkpoint"), available_now)
 
 
 def latest_carts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current contents of every cart: its latest version's lines sorted by
+    """Current contents of every cart: the lines of its latest version sorted by
     product, an empty array for an emptied cart."""
-    versions = spark.read.parquet(join_path(out_dir, "versions"))
-    latest = versions.groupBy("cart_id").agg(F.max("version").alias("version"))
-    line = F.struct("product", "line_seq", "customer_name", "qty", "unit_price", "amount")
-    return (versions.join(latest, ["cart_id", "version"])
-            .groupBy("cart_id")
-            .agg(F.array_sort(F.filter(F.collect_list(line), lambda x: x["product"].isNotNull()))
-                 .alias("lines")))
+    versions = read_batches(spark, join_path(out_dir, "versions"))
+    return versions.groupBy("cart_id").agg(F.max_by("lines", BATCH_COLUMN).alias("lines"))

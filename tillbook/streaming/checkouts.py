@@ -12,21 +12,20 @@ from tillbook.session import join_path
 from tillbook.sources.schemas import CHECKOUT_REQUESTS, HELD_CARTS
 from tillbook.sources.sinks import append_sales
 from tillbook.sources.tables import read_path
-from tillbook.streaming.common import BATCH_COLUMN, event_time, read_batches, start, table_stream, write_batch
+from tillbook.streaming.common import BATCH_COLUMN, read_batches, start, table_stream, write_batch
 
 
-def dedup_request_stream(requests: DataFrame, window: str = "2 hours") -> DataFrame:
-    """Keep one request per cart: later submissions within ``window`` of event
-    time are dropped. State per cart lives until the watermark passes it."""
-    timed = requests.withColumn("_et", event_time("ts")).withWatermark("_et", window)
-    return timed.dropDuplicatesWithinWatermark(["cart_id"]).select(*REQUEST_COLUMNS)
+def dedup_request_stream(requests: DataFrame) -> DataFrame:
+    """Keep the request of each cart that is processed first, however late others
+    land. The carts seen are never forgotten."""
+    return requests.dropDuplicates(["cart_id"]).select(*REQUEST_COLUMNS)
 
 
 def run_dedup_checkouts(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
-                        window: str = "2 hours", available_now: bool = True,
+                        available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     source_rows = table_stream(spark, source, CHECKOUT_REQUESTS, file_glob, max_files_per_trigger)
-    stream = dedup_request_stream(source_rows, window)
+    stream = dedup_request_stream(source_rows)
     writer = stream.writeStream.format("parquet").option("path", join_path(out_dir, "requests"))
     return start(writer, join_path(out_dir, "checkpoint"), available_now)
 

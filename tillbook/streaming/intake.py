@@ -11,16 +11,13 @@ from tillbook.operators.customers import apply_phone_winners, phone_winners
 from tillbook.session import join_path
 from tillbook.sources.schemas import CART_ACTIONS, PHONE_ENTRIES, PRICE_VERSIONS, SHOPPERS
 from tillbook.sources.tables import read_path
-from tillbook.streaming.common import (BATCH_COLUMN, event_time, read_batches, start, table_stream,
-                                       write_batch)
+from tillbook.streaming.common import BATCH_COLUMN, read_batches, start, table_stream, write_batch
 
 
-def distinct_deliveries(actions: DataFrame, window: str = "10 minutes") -> DataFrame:
-    """Drop repeated deliveries of an event. Copies arrive within minutes of
-    the first, so state is kept for ``window`` of arrival time only, however
-    late the event itself is."""
-    timed = actions.withColumn("_arrival", event_time("received_at")).withWatermark("_arrival", window)
-    return timed.dropDuplicatesWithinWatermark(["event_id"]).drop("_arrival")
+def distinct_deliveries(actions: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of an event, however late a file lands. The ids seen
+    are never forgotten; they stay in the state store, on disk where it is RocksDB."""
+    return actions.dropDuplicates(["event_id"])
 
 
 def ingest_batch(events_dir: str, quarantine_dir: str):
