@@ -31,7 +31,9 @@ def line_amount(qty="qty", price="unit_price") -> F.Column:
 
 def distinct_events(actions: DataFrame) -> DataFrame:
     """One row per ``event_id``: repeated deliveries are identical copies."""
-    return actions.dropDuplicates(["event_id"])
+    rest = [c for c in actions.columns if c != "event_id"]
+    return (actions.groupBy("event_id").agg(F.min(F.struct(*rest)).alias("_event"))
+            .select(*(F.col(f"_event.{c}").alias(c) if c != "event_id" else F.col(c) for c in actions.columns)))
 
 
 def ingest_reason() -> F.Column:
