@@ -32,7 +32,7 @@ def tables(spark, folder, *names):
 
 # ------------------------------------------------------------ settlement
 
-def brute_settle(ledger_rows, request_rows, pick_rows):
+def brute_settle(ledger_rows, request_rows, pick_rows, as_recorded=False):
     lines = {r.sale_id: r.asDict() for r in ledger_rows}
     picks = defaultdict(set)
     for p in pick_rows:
@@ -41,7 +41,8 @@ def brute_settle(ledger_rows, request_rows, pick_rows):
     for r in sorted(request_rows, key=lambda r: (r.ts, r.request_id)):
         key = r.customer_name.lower()
         own = [s for s, l in lines.items() if l["customer_name"] is not None
-               and l["customer_name"].lower() == key and l["paid"] is False]
+               and l["customer_name"].lower() == key and l["paid"] is False
+               and (not as_recorded or l["recorded_at"] <= r.ts)]
         if r.pay_mode == "all":
             chosen = own
         elif r.pay_mode == "selected":
@@ -71,6 +72,35 @@ def test_settlement_in_order_equals_brute_force(spark, folder):
     assert got_lines == want_lines
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_till_activity_settles_what_was_recorded_by_each_request(spark, folder, tmp_path):
+    requests, picks = tables(spark, folder, "settle_requests", "settle_picks")
+    posted = checkout_jobs.checkout_carts_to_ledger(spark, data_dir(folder)).collect()
+    want, want_out = brute_settle(posted, requests.collect(), picks.collect(), as_recorded=True)
+    out = str(tmp_path / "out")
+    after = checkout_jobs.post_till_activity(spark, data_dir(folder), out)
+    assert {r.sale_id: r.asDict() for r in after.collect()} == want
+    outcomes = spark.read.parquet(f"{out}/outcomes").collect()
+    assert {r.request_id: (r.customer_key, r.total, r.accepted, r.reason) for r in outcomes} == want_out
+    again, second = settlement.settle_in_order(after, requests, picks, as_recorded=True)
+    assert second.where("accepted").count() == 0 and spark_rows(again) == spark_rows(after)
+
+
+@pytest.mark.parametrize("amounts", [(5, 7, 0, 2, 4, 0), (5, -5, 0, 2, -9, 12)])
+def test_late_lines_wait_for_a_later_request(spark, amounts):
+    day = lambda n: datetime(2024, 5, n)
+    lines = [(i, day(d), "Ana" if i % 2 else "ANA", "tea", 1, Decimal(a), False, None, day(d))
+             for i, (d, a) in enumerate(zip((1, 2, 2, 4, 6, 9), amounts))]
+    ledger = spark.createDataFrame(lines, LEDGER_LINES)
+    requests = spark.createDataFrame([(1, "ana", day(2), "selected"), (2, "ana", day(2), "all"), (3, "ANA", day(5), "selected"),
+                                      (4, "ana", day(6), "all"), (5, "ana", day(7), "all"), (6, "ana", day(8), "ALL")], SETTLE_REQUESTS)
+    picks = spark.createDataFrame([(1, 1), (1, 3), (3, 3), (3, 4), (3, 2)], SETTLE_PICKS)
+    after, outcomes = settlement.settle_in_order(ledger, requests, picks, as_recorded=True)
+    want, want_out = brute_settle(ledger.collect(), requests.collect(), picks.collect(), as_recorded=True)
+    assert {r.sale_id: r.asDict() for r in after.collect()} == want
+    assert {r.request_id: (r.customer_key, r.total, r.accepted, r.reason) for r in outcomes.collect()} == want_out
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_selected_settlement_equals_brute_force(spark, folder):
     ledger, requests, picks = tables(spark, folder, "ledger_lines", "settle_requests", "settle_picks")

@@ -49,6 +49,7 @@ CASES = [
     (receivables.customers_without_debt, receivables.CUSTOMERS_WITHOUT_DEBT_SQL),
     (receivables.top_debtors, receivables.TOP_DEBTORS_SQL),
     (receivables.debtor_contact_list, receivables.DEBTOR_CONTACT_LIST_SQL),
+    (receivables.account_history, receivables.ACCOUNT_HISTORY_SQL),
     (receivables.debt_statement, receivables.DEBT_STATEMENT_SQL),
     (receivables.apply_debt_selection, receivables.APPLY_DEBT_SELECTION_SQL),
     (receivables.settlement_totals, receivables.SETTLEMENT_TOTALS_SQL),
@@ -60,6 +61,8 @@ CASES = [
     (reports.customer_summary, reports.CUSTOMER_SUMMARY_SQL),
     (reports.ledger_anomalies, reports.LEDGER_ANOMALIES_SQL),
     (reports.double_posted_sales, reports.DOUBLE_POSTED_SALES_SQL),
+    (reports.void_double_posts, reports.VOID_DOUBLE_POSTS_SQL),
+    (reports.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (reports.sale_price_audit, reports.SALE_PRICE_AUDIT_SQL),
     (reports.payment_delays, reports.PAYMENT_DELAYS_SQL),
     (reports.customer_name_variants, reports.CUSTOMER_NAME_VARIANTS_SQL),

@@ -54,15 +54,20 @@ def sales_from_checkouts(checkouts: DataFrame, lines: DataFrame, id_offset: int
                          ) -> DataFrame:
     """Ledger rows for checkouts (one per cart) on the 'credit' or 'declared'
     channel; other channels and carts without lines give nothing."""
+    return sales_by_cart(checkouts, lines, id_offset).select(*LEDGER_COLUMNS)
+
+
+def sales_by_cart(checkouts: DataFrame, lines: DataFrame, id_offset: int = ID_OFFSET) -> DataFrame:
+    """The same rows with the ``cart_id`` that each comes from."""
     valid = checkouts.where(F.col("channel").isin("credit", "declared"))
     joined = valid.select("cart_id", "ts", "channel", "answer").join(
         lines.select("cart_id", "line_seq", "customer_name", "product", "qty", "amount"), "cart_id")
     paid = declared_paid()
     return joined.select(
-        (F.lit(id_offset).cast("bigint") + F.col("line_seq")).alias("sale_id"),
+        "cart_id", (F.lit(id_offset).cast("bigint") + F.col("line_seq")).alias("sale_id"),
         F.col("ts").alias("sold_at"), "customer_name", "product", "qty", "amount",
         paid.alias("paid"), F.when(paid, F.col("ts")).alias("paid_at"),
-        F.col("ts").alias("recorded_at")).select(*LEDGER_COLUMNS)
+        F.col("ts").alias("recorded_at"))
 
 
 def checkout_on_credit(lines: DataFrame, requests: DataFrame, id_offset: int = ID_OFFSET) -> DataFrame:

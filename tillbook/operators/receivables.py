@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.joins import attach_small
 from tillbook.functions.text import customer_key, matches_pattern, money_text
+from tillbook.functions.timeline import SUM, micros, running
 from tillbook.sources.schemas import LEDGER_COLUMNS, MONEY
 
 
@@ -99,6 +100,24 @@ def debt_statement(ledger: DataFrame) -> DataFrame:
         F.date_format("sold_at", "dd/MM/yyyy").alias("sold_on"))
 
 
+def account_history(ledger: DataFrame) -> DataFrame:
+    """Every sale and payment of each customer with the balance owed after it.
+
+    A line is a 'sale' when it was sold and, once paid, also a 'payment' of the negated
+    amount at its payment date or, without one, at the sale. Lines whose payment is
+    unknown (NULL) are left out. At the same time sales come before payments, then the
+    smaller sale id, so a customer's last balance is its debt.
+    """
+    entry = lambda kind, at, amount: F.struct(F.lit(kind).alias("kind"), at.alias("at"), amount.cast(MONEY).alias("amount"))
+    payment = entry("payment", F.coalesce("paid_at", "sold_at"), -F.col("amount"))
+    entries = F.array_compact(F.array(entry("sale", F.col("sold_at"), F.col("amount")), F.when(F.col("paid"), payment)))
+    rows = (ledger.where(F.col("paid").isNotNull())
+            .select("sale_id", customer_key("customer_name").alias("customer_key"), F.explode(entries).alias("e"))
+            .select("sale_id", "e.kind", "customer_key", "e.at", "e.amount").withColumn("_t", micros("at")))
+    balanced = running(rows, SUM, "amount", "customer_key", "_t", "balance", ties=(F.desc("kind"), "sale_id"))
+    return balanced.withColumn("balance", F.col("balance").cast("decimal(28,2)")).drop("_t")
+
+
 def scan_customer_sales(ledger: DataFrame, pattern: str) -> DataFrame:
     """Ledger lines whose customer name matches a case-insensitive LIKE
     pattern over the whole text ('%' any run, '_' one character, no escape).

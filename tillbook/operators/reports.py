@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.joins import attach_small
 from tillbook.functions.text import customer_key
+from tillbook.functions.timeline import HOUR_US, MAX, SECOND_US, hour_of, micros, running
 from tillbook.operators.catalog import current_prices, known_products, with_price_asof
 from tillbook.operators.receivables import customer_debt
+from tillbook.session import stored
 from tillbook.sources.schemas import MONEY
 
 TOTAL = "decimal(28,2)"
@@ -115,8 +117,15 @@ def ledger_anomalies(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     return (checked.select("sale_id", F.explode(F.array_compact(issues)).alias("issue")))
 
 
-SECOND_US = 1_000_000
-HOUR_US = 3_600 * SECOND_US
+def with_look_back(ledger: DataFrame) -> DataFrame:
+    """Ledger lines with their time in microseconds (``_t``) and hour (``_hour``), to
+    look one second back within an hour: lines of an hour's last second appear again
+    in the next hour, where they aren't ``_own``."""
+    timed = (ledger.select("sale_id", "customer_name", "product", "qty", "amount", "paid", micros("sold_at").alias("_t"))
+             .withColumn("_hour", hour_of("_t")))
+    carried = (timed.where(F.col("_t") >= (F.col("_hour") + 1) * F.lit(HOUR_US) - F.lit(SECOND_US))
+               .withColumn("_hour", F.col("_hour") + 1).withColumn("_own", F.lit(False)))
+    return timed.withColumn("_own", F.lit(True)).unionByName(carried)
 
 
 def double_posted_sales(ledger: DataFrame) -> DataFrame:
@@ -131,20 +140,64 @@ def double_posted_sales(ledger: DataFrame) -> DataFrame:
     lines from the last second of an hour are copied into the next hour as
     look-back candidates only, which keeps repeats across the hour exact.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    timed = (ledger.select("sale_id", "customer_name", "product", "qty", "amount",
-                           F.timestamp_diff("MICROSECOND", epoch, F.col("sold_at")).alias("_t"))
-             .withColumn("_hour", F.floor(F.col("_t") / F.lit(HOUR_US))))
-    own = timed.withColumn("_own", F.lit(True))
-    carried = (timed.where(F.col("_t") >= (F.col("_hour") + 1) * F.lit(HOUR_US) - F.lit(SECOND_US))
-               .withColumn("_hour", F.col("_hour") + 1).withColumn("_own", F.lit(False)))
     w = (Window.partitionBy("customer_name", "product", "qty", "amount", "_hour")
          .orderBy(F.col("_t")).rangeBetween(-SECOND_US, 0))
-    marked = own.unionByName(carried).withColumn("_orig", F.min("sale_id").over(w))
+    marked = with_look_back(ledger).withColumn("_orig", F.min("sale_id").over(w))
     return (marked.where(F.col("_own") & (F.col("_orig") < F.col("sale_id")))
             .select("sale_id", F.col("_orig").alias("original_sale_id"), "customer_name", "amount"))
 
 
+def void_double_posts(ledger: DataFrame) -> DataFrame:
+    """Lines to remove because their sale was posted more than once, one row each:
+    ``kept_sale_id`` is the line that stays and ``action`` says whether the customer
+    gets money back ('refund') or owes less ('cancel').
+
+    Copies have the same name, product, qty and amount and follow each other by at most
+    a second; copies of copies belong together. Of these one line stays: a paid one if
+    there is any, else an unpaid one, else one with unknown payment, and among equals
+    the smallest id. A line with no copy in the second before it starts a group; the
+    latest start up to a line names its group.
+    """
+    copy = Window.partitionBy("customer_name", "product", "qty", "amount", "_hour").orderBy("_t").rangeBetween(-SECOND_US, -1)
+    lines = (with_look_back(ledger)
+             .withColumn("_start", F.when(F.count(F.lit(1)).over(copy) == 0, F.col("_t"))).where("_own")
+             .select("sale_id", "customer_name", "amount", "paid", "_t", "_start",
+                     F.struct("customer_name", "product", "qty", "amount").alias("_same")))
+    grouped = running(lines, MAX, "_start", "_same", "_t", "_group")
+    rank = F.when(F.col("paid"), 0).when(~F.col("paid"), 1).otherwise(2)
+    stays = (grouped.groupBy("_same", "_group")
+             .agg(F.min(F.struct(rank.alias("rank"), "sale_id")).alias("_stays"), F.count(F.lit(1)).alias("_lines"))
+             .where("_lines > 1").select("_same", "_group", F.col("_stays.sale_id").alias("kept_sale_id")))
+    return (grouped.join(stays, ["_same", "_group"]).where("sale_id <> kept_sale_id")
+            .select("sale_id", "kept_sale_id", "customer_name", "amount",
+                    F.when(F.col("paid"), F.lit("refund")).otherwise(F.lit("cancel")).alias("action")))
+
+
+def products_bought_together(ledger: DataFrame) -> DataFrame:
+    """Pairs of products that share purchases, with how often, and how much more often
+    than if customers picked products independently (``lift``).
+
+    A purchase is what a customer's checkout wrote at one time. Purchases of the same
+    products are counted first, so each distinct basket forms its pairs once however
+    often it was bought.
+    """
+    baskets = (ledger.groupBy(customer_key("customer_name"), "sold_at", "recorded_at")
+               .agg(F.array_sort(F.collect_set("product")).alias("products"))
+               .groupBy("products").agg(F.count(F.lit(1)).alias("purchases")).transform(stored))
+    everything = baskets.agg(F.sum("purchases")).first()[0]
+    single = baskets.select("purchases", F.explode("products").alias("product")).groupBy("product").agg(F.sum("purchases").alias("n"))
+    firsts = baskets.select("purchases", "products", F.posexplode("products").alias("at", "product_a"))
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = (firsts.select("purchases", "product_a", F.explode(later).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.sum("purchases").alias("together")))
+    for side in ("a", "b"):
+        counts = single.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"purchases_{side}"))
+        pairs = pairs.join(counts, f"product_{side}")
+    chance = F.col("purchases_a").cast("double") * F.col("purchases_b")
+    return pairs.select("product_a", "product_b", "together", "purchases_a", "purchases_b",
+                        (F.col("together") * F.lit(float(everything or 0)) / chance).alias("lift"))
+
+
 def sale_price_audit(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Lines whose amount differs from qty x the price in force when sold
     (or that have no such price)."""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import checkout as ops
 from tillbook.operators.checkout import ID_OFFSET
+from tillbook.operators.settlement import settle_in_order
 from tillbook.session import join_path, new_output_dir, stored
 from tillbook.sources.schemas import LEDGER_COLUMNS, LEDGER_LINES
-from tillbook.sources.sinks import append_sales
+from tillbook.sources.sinks import append_sales, unposted_sales
 from tillbook.sources.tables import finish_snapshot, read_path, read_table
 
 
@@ -46,15 +47,12 @@ def checkout_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "price_versions"))
 
 
-def post_checkouts(spark: SparkSession, data_dir: str, ledger_path: str, report_dir: str,
-                   id_offset: int = ID_OFFSET) -> DataFrame:
-    """Post every cart's first checkout to the ledger table at ``ledger_path``.
+def sales_of_checkouts(spark: SparkSession, data_dir: str, report_dir: str, id_offset: int = ID_OFFSET) -> DataFrame:
+    """The sales that every cart's first checkout makes.
 
     Rebuilds each checked-out cart as it stood at checkout time (held lines,
-    or the action log replayed up to then), writes rejected adds and refused
-    checkouts under ``report_dir``, and appends the new sales; rows whose
-    ``sale_id`` is already in the ledger are skipped, so a rerun adds nothing.
-    Returns the rows added by this run.
+    or the action log replayed up to then), and writes rejected adds and refused
+    checkouts under ``report_dir``.
     """
     actions = read_table(spark, data_dir, "cart_actions")
     prices = read_table(spark, data_dir, "price_versions")
@@ -66,7 +64,38 @@ def post_checkouts(spark: SparkSession, data_dir: str, ledger_path: str, report_
     finish_snapshot(ops.rejected_adds(actions, prices), join_path(report_dir, "rejected_adds"))
     finish_snapshot(ops.refused_checkouts(first, lines, held, actions),
                    join_path(report_dir, "refused_checkouts"))
-    return append_sales(ops.sales_from_checkouts(first, lines, id_offset), ledger_path)
+    return ops.sales_from_checkouts(first, lines, id_offset)
+
+
+def post_checkouts(spark: SparkSession, data_dir: str, ledger_path: str, report_dir: str,
+                   id_offset: int = ID_OFFSET) -> DataFrame:
+    """Post every cart's first checkout to the ledger table at ``ledger_path``.
+
+    Rows whose ``sale_id`` is already in the ledger are skipped, so a rerun adds
+    nothing. Returns the rows added by this run.
+    """
+    return append_sales(sales_of_checkouts(spark, data_dir, report_dir, id_offset), ledger_path)
+
+
+def post_till_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       id_offset: int = ID_OFFSET) -> DataFrame:
+    """The whole till: post all checkouts, apply all settle requests in the order things
+    happened, and return the final ledger.
+
+    A settle request meets the ledger as it stood at its time, new credit sales
+    included; later purchases stay owed until a later request. Written under
+    ``out_dir``: the final ``ledger``, the ``outcomes`` of settle requests, and
+    ``rejected_adds`` and ``refused_checkouts`` with their reasons. A second run with the
+    same ``out_dir`` writes only what the first did not finish.
+    """
+    out_dir = out_dir or new_output_dir(spark, "post_till_activity")
+    before = read_table(spark, data_dir, "ledger_lines")
+    sales = unposted_sales(sales_of_checkouts(spark, data_dir, join_path(out_dir, "reports"), id_offset), before)
+    after, outcomes = settle_in_order(before.unionByName(sales), read_table(spark, data_dir, "settle_requests"),
+                                      read_table(spark, data_dir, "settle_picks"), as_recorded=True)
+    finish_snapshot(outcomes, join_path(out_dir, "outcomes"))
+    finish_snapshot(after, join_path(out_dir, "ledger"))
+    return read_path(spark, join_path(out_dir, "ledger"), LEDGER_LINES)
 
 
 def checkout_carts_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,

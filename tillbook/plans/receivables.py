@@ -42,6 +42,10 @@ def debtor_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.debtor_contact_list(_ledger(spark, data_dir), read_table(spark, data_dir, "shoppers"))
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.account_history(_ledger(spark, data_dir))
+
+
 def debt_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.debt_statement(_ledger(spark, data_dir))
 
@@ -139,6 +143,16 @@ SELECT sale_id, customer_name, product, qty, amount, paid,
        'R$: ' || CAST(amount AS VARCHAR) AS amount_text, strftime(sold_at, '%d/%m/%Y') AS sold_on
 FROM ledger_lines WHERE paid = false"""
 
+ACCOUNT_HISTORY_SQL = """
+WITH entries AS (
+  SELECT sale_id, 'sale' AS kind, lower(customer_name) AS customer_key, sold_at AS "at", amount
+  FROM ledger_lines WHERE paid IS NOT NULL
+  UNION ALL
+  SELECT sale_id, 'payment', lower(customer_name), coalesce(paid_at, sold_at), CAST(-amount AS DECIMAL(18,2))
+  FROM ledger_lines WHERE paid)
+SELECT *, CAST(sum(amount) OVER (PARTITION BY customer_key ORDER BY "at", kind DESC, sale_id) AS DECIMAL(28,2)) AS balance
+FROM entries"""
+
 APPLY_DEBT_SELECTION_SQL = """
 WITH ticks AS (SELECT DISTINCT p.sale_id, lower(r.customer_name) AS k
                FROM settle_picks p JOIN settle_requests r USING (request_id))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.joins import attach_small
 from tillbook.operators import reports as ops
-from tillbook.sources.tables import read_table
+from tillbook.session import join_path, new_output_dir
+from tillbook.sources.tables import read_table, write_snapshot
 
 
 def _ledger(spark, data_dir):
@@ -52,6 +54,20 @@ def double_posted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.double_posted_sales(_ledger(spark, data_dir))
 
 
+def void_double_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find sales posted twice, write the ledger without the extra lines as a new
+    snapshot, and return the lines removed with what to do about each."""
+    out_dir = out_dir or new_output_dir(spark, "void_double_posts")
+    void = write_snapshot(ops.void_double_posts(_ledger(spark, data_dir)), join_path(out_dir, "void"))
+    write_snapshot(attach_small(_ledger(spark, data_dir), void.select("sale_id"), "sale_id", "left_anti"),
+                   join_path(out_dir, "ledger"))
+    return void
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.products_bought_together(_ledger(spark, data_dir))
+
+
 def sale_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sale_price_audit(_ledger(spark, data_dir), _prices(spark, data_dir))
 
@@ -121,6 +137,31 @@ FROM ledger_lines r JOIN ledger_lines s
  AND r.sold_at >= s.sold_at AND r.sold_at <= s.sold_at + INTERVAL 1 SECOND
 GROUP BY r.sale_id, r.customer_name, r.amount"""
 
+VOID_DOUBLE_POSTS_SQL = """
+WITH gaps AS (
+  SELECT *, sold_at > lag(sold_at) OVER w + INTERVAL 1 SECOND AS apart FROM ledger_lines
+  WINDOW w AS (PARTITION BY customer_name, product, qty, amount ORDER BY sold_at, sale_id)),
+grouped AS (
+  SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY customer_name, product, qty, amount ORDER BY sold_at, sale_id) AS g
+  FROM gaps),
+ranked AS (
+  SELECT *, first_value(sale_id) OVER (PARTITION BY customer_name, product, qty, amount, g
+                                       ORDER BY paid DESC NULLS LAST, sale_id) AS kept_sale_id
+  FROM grouped)
+SELECT sale_id, kept_sale_id, customer_name, amount, CASE WHEN paid THEN 'refund' ELSE 'cancel' END AS action
+FROM ranked WHERE sale_id <> kept_sale_id"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT lower(customer_name) AS k, sold_at, recorded_at, product FROM ledger_lines),
+purchases AS (SELECT count(*) AS n FROM (SELECT DISTINCT k, sold_at, recorded_at FROM bought)),
+single AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS together
+          FROM bought a JOIN bought b ON a.k = b.k AND a.sold_at = b.sold_at AND a.recorded_at = b.recorded_at
+           AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, together, a.n AS purchases_a, b.n AS purchases_b,
+       together * CAST(purchases.n AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN single a ON a.product = product_a JOIN single b ON b.product = product_b, purchases"""
+
 SALE_PRICE_AUDIT_SQL = """
 SELECT * FROM (
   SELECT sale_id, product, qty, amount, unit_price,

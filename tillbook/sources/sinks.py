@@ -11,28 +11,33 @@ from tillbook.sources.schemas import LEDGER_COLUMNS, LEDGER_LINES
 from tillbook.sources.tables import read_path
 
 
-def append_sales(new_sales: DataFrame, target_path: str) -> DataFrame:
-    """Append the rows of ``new_sales`` whose ``sale_id`` is not yet in the
-    ledger table at ``target_path``; a ``sale_id`` repeated in the batch is
-    added once and existing rows are never changed. Returns the rows added.
+def unposted_sales(new_sales: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of ``new_sales`` whose ``sale_id`` is not yet in ``ledger``, each once.
 
     Only the batch's ids are shipped to the ledger scan (after a size check),
     which reads just the ``sale_id`` column within the batch's id range: the
     ledger is never shuffled.
-    The rows to add are checkpointed before the write, so the append does
-    not read the folder it writes, and a rerun after a failure finds the
-    committed rows and adds nothing twice.
     """
-    spark = new_sales.sparkSession
     batch = new_sales.select(*LEDGER_COLUMNS).dropDuplicates(["sale_id"]).transform(stored)
     bounds = batch.agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi")).first()
     if bounds["lo"] is None:
         return batch
     # The batch's id range reaches the Parquet scan as a pushed filter, so row
     # groups whose sale_id statistics miss it are skipped, not read.
-    existing = (read_path(spark, target_path, LEDGER_LINES).select("sale_id")
-                .where(F.col("sale_id").between(bounds["lo"], bounds["hi"])))
+    existing = ledger.select("sale_id").where(F.col("sale_id").between(bounds["lo"], bounds["hi"]))
     present = attach_small(existing, batch.select("sale_id"), "sale_id", "left_semi")
-    fresh = batch.join(present, "sale_id", "left_anti").transform(stored)
+    return batch.join(present, "sale_id", "left_anti").transform(stored)
+
+
+def append_sales(new_sales: DataFrame, target_path: str) -> DataFrame:
+    """Append the rows of ``new_sales`` whose ``sale_id`` is not yet in the
+    ledger table at ``target_path``; a ``sale_id`` repeated in the batch is
+    added once and existing rows are never changed. Returns the rows added.
+
+    They are checkpointed before the write, so the append does not read the
+    folder it writes, and a rerun after a failure finds the committed rows and
+    adds nothing twice.
+    """
+    fresh = unposted_sales(new_sales, read_path(new_sales.sparkSession, target_path, LEDGER_LINES))
     fresh.write.mode("append").parquet(target_path)
     return fresh
