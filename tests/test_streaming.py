@@ -21,16 +21,19 @@ from tillbook.operators import carts as cart_ops
 from tillbook.operators import checkout as checkout_ops
 from tillbook.operators import customers as customer_ops
 from tillbook.operators import receivables as receivable_ops
+from tillbook.operators.settlement import settle_in_order
+from tillbook.plans import checkout as checkout_jobs
 from tillbook.plans import streams
 from tillbook.sources.tables import read_path, read_table, table_path
 from tillbook.sources.schemas import LEDGER_LINES
-from tillbook.streaming import cart_state, checkouts, intake, ledger
+from tillbook.streaming import cart_state, checkouts, intake, ledger, settlement
+from tillbook.streaming.common import read_batches
 
 FOLDER = "odd"
 PARTS = 4
 
 
-ARRIVAL = {"cart_actions": "received_at", "checkout_requests": "ts", "ledger_lines": "recorded_at"}
+ARRIVAL = {"cart_actions": "received_at", "checkout_requests": "ts", "ledger_lines": "recorded_at", "settle_requests": "ts"}
 
 
 def split_table(name: str, dest: str, parts: int = PARTS) -> list[str]:
@@ -188,11 +191,57 @@ def test_append_sales_stream_posts_each_sale_once(spark, tmp_path, restart_at):
     assert spark_rows(read_path(spark, ledger_path, LEDGER_LINES)) == spark_rows(expected)
 
 
-@pytest.mark.parametrize("job", ["stream_cart_state", "stream_dedup_checkouts", "stream_append_sales", "stream_customer_debt",
+def late(parts):
+    """The files of a table, newest first."""
+    return parts[::-1]
+
+
+def test_carts_post_as_in_batch_in_any_order(spark, tmp_path):
+    folder, out = data_dir(FOLDER), str(tmp_path / "out")
+    sources = {}
+    for name in ("cart_actions", "checkout_requests"):
+        (tmp_path / name).mkdir()
+        sources[name] = staged(tmp_path / name, name)
+    held, prices, before = (read_table(spark, folder, n) for n in ("held_carts", "price_versions", "ledger_lines"))
+
+    def run():
+        drain(checkouts.run_checkout_carts(spark, sources["cart_actions"][1], sources["checkout_requests"][1], held, prices, out,
+                                           max_files_per_trigger=1))
+
+    for name, (parts, source) in sources.items():
+        arrive(late(parts)[:2], source)
+    run()
+    for name, (parts, source) in sources.items():
+        arrive(late(parts)[2:], source)
+    run()
+    reports = str(tmp_path / "batch")
+    want = checkout_jobs.checkout_carts_to_ledger(spark, folder, reports)
+    assert spark_rows(checkouts.live_ledger(before, checkouts.live_sales(spark, out))) == spark_rows(want)
+    refused = spark.read.parquet(f"{reports}/reports/refused_checkouts")
+    assert spark_rows(checkouts.live_sales(spark, out, "refused_checkouts").select(refused.columns)) == spark_rows(refused)
+    rejected = spark.read.parquet(f"{reports}/reports/rejected_adds")
+    assert spark_rows(read_batches(spark, f"{out}/rejected_adds").select(rejected.columns).distinct()) == spark_rows(rejected)
+
+
+def test_debts_settle_as_in_batch_in_any_order(spark, tmp_path):
+    parts, source = staged(tmp_path, "settle_requests")
+    out = str(tmp_path / "out")
+    before, requests, picks = (read_table(spark, data_dir(FOLDER), n) for n in ("ledger_lines", "settle_requests", "settle_picks"))
+    arrive(late(parts)[:2], source)
+    drain(settlement.run_settle_debts(spark, source, before, picks, out, max_files_per_trigger=1))
+    arrive(late(parts)[2:], source)
+    drain(settlement.run_settle_debts(spark, source, before, picks, out, max_files_per_trigger=1))
+    want, outcomes = settle_in_order(before, requests, picks)
+    assert spark_rows(settlement.settled_ledger(before, settlement.newest_settlement(spark, out, "payments"))) == spark_rows(want)
+    assert spark_rows(settlement.newest_settlement(spark, out, "outcomes").select(outcomes.columns)) == spark_rows(outcomes)
+
+
+@pytest.mark.parametrize("job", ["stream_checkout_carts", "stream_settle_debts", "stream_cart_state", "stream_dedup_checkouts", "stream_append_sales", "stream_customer_debt",
                                  "stream_ingest_cart_actions", "stream_price_adds", "stream_phone_updates"])
 def test_tables_in_several_files_give_the_same_result(spark, tmp_path, job):
     folder = tmp_path / "tables"
-    for name in ("cart_actions", "checkout_requests", "ledger_lines", "phone_entries", "price_versions", "held_carts", "shoppers"):
+    for name in ("cart_actions", "checkout_requests", "ledger_lines", "phone_entries", "price_versions", "held_carts", "shoppers",
+                 "settle_requests", "settle_picks"):
         split_table(name, str(folder / f"{name}.parquet"), 3)
     run, out = getattr(streams, job), str(tmp_path / "out")
     split, whole = run(spark, str(folder), out), run(spark, data_dir(FOLDER))
