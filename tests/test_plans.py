@@ -41,9 +41,9 @@ def test_replay_shuffles_events_once_by_cart(spark):
     plan = plan_text(carts.replay_cart_events(spark, data_dir("sf0.01")))
     tree = plan.split("\n\n")[0]
     shuffles = sum(1 for line in tree.splitlines() if "- Exchange (" in line)
-    # One shuffle of the events by cart; the other builds the per-product
-    # version arrays, which are then broadcast.
-    assert shuffles == 2
+    # The events are shuffled by cart; the per-product version arrays are stored
+    # beforehand and broadcast.
+    assert shuffles == 1
     assert tree.count("BroadcastExchange") == 1
 
 
@@ -91,8 +91,8 @@ def test_dimension_above_the_limit_is_not_broadcast(spark):
 
     fact = spark.range(100).withColumnRenamed("id", "k")
     dim = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    small = attach_small(fact, dim, "k", "left", row_limit=50)
-    large = attach_small(fact, dim, "k", "left", row_limit=49)
+    small = attach_small(fact, dim, "k", "left", byte_limit=2_000)
+    large = attach_small(fact, dim, "k", "left", byte_limit=500)
     assert "BroadcastExchange" in plan_text(small)
     assert spark_rows_of(small) == spark_rows_of(large)
 

@@ -1,28 +1,26 @@
-"""Joining a dimension whose size is checked before it is broadcast."""
+"""Joining a lookup whose size is checked before it is broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have to be shipped to every task. Product catalogs,
-# per-key request lists and similar lookups stay far below this; above it the
-# join is left to a shuffle, where adaptive execution may still pick a
-# broadcast from measured sizes and splits skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
+from tillbook.session import stored
+
+# Bytes of text that a lookup's rows may take to be shipped to every task. Above it the
+# join is left to a shuffle, where adaptive execution splits skewed partitions.
+BROADCAST_BYTES = 256 << 20
 
 
 def attach_small(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when a count proves
-    it has at most ``row_limit`` rows.
+                 byte_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its rows are measured
+    to take at most ``byte_limit`` bytes.
 
     The fact side then keeps its partitioning: it is never shuffled, which is
     what keeps a hot key (one product or customer holding a third of the rows)
-    from landing in a single task.
+    from landing in a single task. ``dim`` is computed once, for measuring and joining.
     """
-    # Counting stops after row_limit + 1 rows: a large dimension is not
-    # counted in full just to learn that it will be shuffled.
-    if dim.limit(row_limit + 1).count() <= row_limit:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
+    dim = stored(dim)
+    size = dim.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return fact.join(F.broadcast(dim) if size <= byte_limit else dim, on, how)

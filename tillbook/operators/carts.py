@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import money_text
 from tillbook.operators.catalog import price_asof, with_price_history
+from tillbook.session import stored
 from tillbook.sources.schemas import MONEY
 
 CART_OPS = ["add", "adjust", "remove", "cancel"]
@@ -52,12 +53,13 @@ def ingest_cart_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     Copies of an event are identical, so they share a day. Range-partitioning
     by (event_day, event_id) serves the deduplication without another shuffle,
     gives each task a few consecutive days (few files per day when written by
-    day), and still splits a busy day over several tasks.
+    day), and still splits a busy day over several tasks. The result is stored, so
+    that writing both parts does not shuffle the log twice.
     """
     by_day = (actions.withColumn("event_day", F.to_date("ts"))
               .repartitionByRange("event_day", "event_id")
               .dropDuplicates(["event_day", "event_id"]))
-    checked = by_day.withColumn("reason", ingest_reason())
+    checked = stored(by_day.withColumn("reason", ingest_reason()))
     clean = checked.where(F.col("reason").isNull()).select(*ACTION_COLUMNS, "event_day")
     quarantine = checked.where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "event_day", "reason")
     return clean, quarantine

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.joins import attach_small
+from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import product_label
 
 PRICE_COLUMNS = ["product", "price_id", "category", "unit_price", "effective_at"]
@@ -45,13 +46,10 @@ def product_labels(prices: DataFrame) -> DataFrame:
 
 def product_catalog(prices: DataFrame) -> DataFrame:
     """Current products with their labels, ordered by product name (code-point
-    order, NULL last) and numbered from 1. The catalog is bounded by the
-    number of products, so one ordered task numbers it."""
+    order, NULL last) and numbered from 1."""
     cur = current_prices(prices).withColumn("label", product_label("product", "unit_price"))
-    w = Window.orderBy(F.col("product").asc_nulls_last())
-    return (cur.withColumn("position", F.row_number().over(w).cast("int"))
-            .select("position", *PRICE_COLUMNS, "label")
-            .orderBy("position"))
+    numbered = with_global_position(cur, [F.col("product").asc_nulls_last()], "position", "int")
+    return numbered.select("position", *PRICE_COLUMNS, "label")
 
 
 def distinct_categories(prices: DataFrame) -> DataFrame:

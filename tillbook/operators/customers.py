@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillbook.functions.joins import BROADCAST_ROW_LIMIT
 from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import customer_key, first_word, title_case
 
@@ -23,6 +22,8 @@ from tillbook.session import stored
 VALID_PHONE = r"^[0-9]{8,11}$"
 # Escape character for LIKE patterns that no name contains (patterns have no escape).
 NO_ESCAPE = "\u0001"
+# Patterns without a fixed beginning that are shipped to every task at a time.
+PATTERN_BLOCK = 10_000
 
 
 def title_case_names(shoppers: DataFrame) -> DataFrame:
@@ -87,31 +88,44 @@ def apply_phone_winners(shoppers: DataFrame, winners: DataFrame) -> DataFrame:
                          .otherwise(F.col("phone")).alias("phone"))
 
 
-def update_customer_phones(shoppers: DataFrame, entries: DataFrame, match: str = "exact",
-                           pattern_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def update_customer_phones(shoppers: DataFrame, entries: DataFrame, match: str = "exact") -> DataFrame:
     """The directory after applying the valid phone entries.
 
     ``match="exact"`` (the bulk path) matches lowered names by equality and the
     latest entry per name wins. ``match="pattern"`` reads each entry's name as
     a case-insensitive LIKE pattern over whole directory names ('%' any run,
     '_' one character, no escape), and each directory row takes the latest
-    matching entry. Pattern matching is a theta join: the entries are
-    broadcast to the directory scan, so it is refused when more than
-    ``pattern_limit`` distinct patterns would have to be shipped.
+    matching entry.
     """
-    winners = phone_winners(entries)
-    if match == "exact":
-        return apply_phone_winners(shoppers, winners)
-    if match != "pattern":
+    if match not in ("exact", "pattern"):
         raise ValueError(f"unknown match mode {match!r}")
-    if winners.count() > pattern_limit:
-        raise ValueError("too many distinct name patterns to match by pattern; use match='exact'")
-    cond = F.expr(f"lower(customer_name) LIKE _key ESCAPE '{NO_ESCAPE}'")
-    joined = shoppers.join(F.broadcast(winners), cond, "left")
-    best = F.max(F.struct(F.col("_update_id"), F.col("_phone")))
-    return (joined.groupBy("shopper_id", "customer_name", "phone").agg(best.alias("_w"))
-            .select("shopper_id", "customer_name",
-                    F.coalesce(F.col("_w._phone"), F.col("phone")).alias("phone")))
+    winners = phone_winners(entries)
+    return apply_phone_winners(shoppers, winners if match == "exact" else pattern_winners(shoppers, winners))
+
+
+def pattern_winners(shoppers: DataFrame, winners: DataFrame, block: int = PATTERN_BLOCK) -> DataFrame:
+    """Per lowered directory name, the latest of ``winners`` whose key matches it as a pattern.
+
+    A pattern is compared only with names that begin as it does up to its first
+    wildcard: names are joined on their beginnings of the lengths that occur. Patterns
+    that open with a wildcard can match anything; they are shipped to all names,
+    ``block`` at a time.
+    """
+    names = shoppers.select(customer_key("customer_name").alias("_name")).where("_name IS NOT NULL").distinct()
+    patterns = stored(winners.withColumn("_start", F.regexp_extract("_key", "^[^%_]*", 0)))
+    open_ended = patterns.where("_start = '' AND _key <> ''")
+    anchored = patterns.where("_start <> '' OR _key = ''")
+    # As many lengths as the longest pattern has characters.
+    lengths = [r[0] for r in anchored.select(F.length("_start")).distinct().collect()]
+    starts = F.array_distinct(F.array(*(F.substring("_name", 1, n) for n in lengths))) if lengths else F.array(F.lit(""))
+    like = F.expr(f"_name LIKE _key ESCAPE '{NO_ESCAPE}'")
+    found = names.select("_name", F.explode(starts).alias("_start")).join(anchored, "_start").where(like).drop("_start")
+    blocks = -(-open_ended.count() // block)
+    for i in range(blocks):
+        own = open_ended.where(F.pmod(F.xxhash64("_key"), F.lit(blocks)) == i).drop("_start")
+        found = found.unionByName(names.join(F.broadcast(own), like))
+    return (found.groupBy("_name").agg(F.max(F.struct("_update_id", "_phone")).alias("_w"))
+            .select(F.col("_name").alias("_key"), F.col("_w._phone").alias("_phone")))
 
 
 def with_needs_phone(directory: DataFrame) -> DataFrame:
@@ -150,32 +164,31 @@ def namesake_groups(shoppers: DataFrame) -> DataFrame:
     """Group directory rows that are likely the same person.
 
     Two rows are linked when they share a normalized name or a normalized
-    phone; groups are the connected components of those links. Rows and link
-    keys form a bipartite graph, and labels (smallest ``shopper_id``) spread
-    over it: each key takes the smallest label of its rows, each row the
-    smallest label of its keys, until no label changes. Every round is a pair
-    of grouped aggregations over the links (partial aggregation absorbs a key
-    shared by a huge share of rows) and the labels are checkpointed to the
-    shared folder to keep the plan short.
+    phone; groups are the connected components of those links. Names and phones of a
+    single row link nothing and are dropped first. Then labels (smallest
+    ``shopper_id``) spread: each name or phone takes the smallest label of its rows,
+    each row the smallest of its names and phones, and then the label that the row
+    it points to has, so long chains take few rounds. Every round is made of grouped
+    aggregations (partial aggregation absorbs a name shared by a huge share of rows),
+    checkpointed to the shared folder to keep the plan short.
     """
     rows = shoppers.select("shopper_id", normalized_name("customer_name").alias("_n"),
                            normalized_phone("phone").alias("_p"))
-    links = (rows.select("shopper_id", F.concat(F.lit("n:"), "_n").alias("link"))
-             .unionByName(rows.select("shopper_id", F.concat(F.lit("p:"), "_p").alias("link")))
-             .where(F.col("link").isNotNull()).distinct()).transform(stored)
-    labels = shoppers.select("shopper_id", F.col("shopper_id").alias("group_id")).transform(stored)
+    links = stored(rows.select("shopper_id", F.explode(F.array(F.concat(F.lit("n:"), "_n"), F.concat(F.lit("p:"), "_p"))).alias("link"))
+                   .where(F.col("link").isNotNull()).distinct())
+    shared = links.groupBy("link").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("link")
+    links = stored(links.join(shared, "link"))
+    linked = links.select("shopper_id", F.col("shopper_id").alias("group_id")).distinct()
     while True:
-        by_link = (links.join(labels, "shopper_id")
-                   .groupBy("link").agg(F.min("group_id").alias("_lab")))
-        spread = (links.join(by_link, "link").groupBy("shopper_id")
-                  .agg(F.min("_lab").alias("_lab")))
-        updated = (labels.join(spread, "shopper_id", "left")
-                   .select("shopper_id", F.least("group_id", F.coalesce("_lab", "group_id")).alias("group_id"),
-                           (F.col("_lab") < F.col("group_id")).alias("_changed"))
-                   .transform(stored))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("shopper_id", "group_id")
-        if changed == 0:
+        by_link = links.join(linked, "shopper_id").groupBy("link").agg(F.min("group_id").alias("_lab"))
+        near = stored(links.join(by_link, "link").groupBy("shopper_id").agg(F.min("_lab").alias("_near")))
+        far = near.select(F.col("shopper_id").alias("_near"), F.col("_near").alias("_far"))
+        updated = stored(near.join(far, "_near").join(linked, "shopper_id")
+                         .select("shopper_id", F.col("_far").alias("group_id"), (F.col("_far") < F.col("group_id")).alias("_changed")))
+        linked = updated.select("shopper_id", "group_id")
+        if updated.where("_changed").isEmpty():
             break
+    labels = shoppers.select("shopper_id").join(linked, "shopper_id", "left").select(
+        "shopper_id", F.coalesce("group_id", "shopper_id").alias("group_id"))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").select("shopper_id", "group_id", "group_size")
