@@ -5,13 +5,15 @@ from __future__ import annotations
 import io
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tillbook.llm.chat_windows import chat_windows, conversation_digests, read_turns
 from tillbook.llm.frames import connected_components
 from tillbook.llm.hilbert_search import hilbert_keys, nearest_neighbours
+from tillbook.llm.small_world import SmallWorld
 from tillbook.llm.url_rules import RULES, judge_urls
-from tillbook.llm.vector_dedup import linked_vectors
+from tillbook.llm.vector_dedup import _shard_links, linked_vectors
 from tillbook.llm.web_archive import read_archives, read_records, warc_record, write_archives
 from tillbook.session import new_output_dir
 
@@ -126,3 +128,24 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, shard):
     got = found.sort_index()["n_links"].to_numpy()[:2400]
     assert got.sum() >= 0.99 * near.sum() and (got <= near.sum(axis=1)).all() and near.sum() > 10_000
     assert (found["kept"] == (found.index == found["component_id"])).all()
+
+
+class ShortSighted(SmallWorld):
+    """With a narrow beam it finds only the links of large groups."""
+
+    def within(self, queries, least, beam):
+        i, j = super().within(queries, least, len(self.x))
+        seen = (np.bincount(i, minlength=len(queries)) > 100)[i] | (beam >= 128)
+        return i[seen], j[seen]
+
+
+@pytest.mark.parametrize("copies, pairs", [(0, 1), (700, 3), (700, 300)])
+def test_rare_links_are_found_beside_large_groups_and_among_many_strangers(monkeypatch, copies, pairs):
+    monkeypatch.setattr("tillbook.llm.vector_dedup.SmallWorld", ShortSighted)
+    points = np.random.default_rng(8).normal(size=(2100, 32))
+    points[:copies] = points[0]
+    points[2000 - pairs:2000] = points[1000:1000 + pairs]
+    shard, turn = (0, 0) if copies else (np.where(np.arange(2100) < 1400, 0, 8), 1)
+    frame = pd.DataFrame({"label": "a", "vec_id": np.arange(2100), "embedding": list(points), "shard": shard, "graph": 0, "turn": turn})
+    found = pd.concat(_shard_links(0.93, iter([frame]))).set_index("a")["links"]
+    assert len(found) == copies + 2 * pairs and (found.loc[copies:] == 1).all()

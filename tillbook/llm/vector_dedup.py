@@ -2,9 +2,10 @@
 
 The vectors of a label are dealt into shards of limited size. Each shard has a graph,
 and every vector of the label searches every shard's graph (a pair of shards once).
-In each task a sample of queries is also compared with all rows of the shard; the
-beams widen until the graph finds what that comparison finds. Every pair found is
-checked by its exact cosine, and links join into components.
+In each task a sample of queries is also compared with all rows of the shard, until
+enough of them have links; the beams widen until the graph finds what that comparison
+finds for each. Where links are too rare for that, the comparison covers all queries.
+Every pair found is checked by its exact cosine, and links join into components.
 """
 
 from __future__ import annotations
@@ -27,14 +28,40 @@ AUDITED, RECALL, BEAM = 128, 0.995, 32
 SLACK = 1e-5
 
 
-def audited_links(x: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row of ``x``) of unit vectors with a cosine of ``least`` or more."""
-    graph, beam = SmallWorld(x), BEAM
-    sample = np.random.default_rng(7).permutation(len(queries))[:AUDITED]
-    true = int((queries[sample].astype(np.float32) @ x.astype(np.float32).T >= least).sum())
-    while len(graph.within(queries[sample], least, beam)[0]) < RECALL * true:
+def audited_links(x: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row of ``x``) of unit vectors with a cosine of ``least`` or more.
+
+    ``own`` is the row that each query has in ``x`` itself, or -1. Queries are compared
+    with all rows until ``AUDITED`` of them have a few links to others; where so many
+    don't exist, all have been compared and no graph is needed.
+    """
+    plain, order = x.astype(np.float32), np.random.default_rng(7).permutation(len(queries))
+    compared, few, at = [], 0, 0
+    while few < AUDITED and at < len(order):
+        part = order[at:at + AUDITED]
+        i, j = np.nonzero(queries[part].astype(np.float32) @ plain.T >= least - SLACK)
+        compared.append((part[i], j))
+        links = np.bincount(i[own[part[i]] != j], minlength=len(part))
+        few += int(((links > 0) & (links < BEAM)).sum())
+        at += AUDITED
+    i, j = (np.concatenate(side) for side in zip(*compared))
+    if at >= len(order):
+        return i, j
+    graph, beam, sample = SmallWorld(x), BEAM, order[:at]
+    true = (own[i] != j) & (np.einsum("ij,ij->i", queries[i], x[j]) >= least)
+    i, j = i[true], j[true]
+    while beam < len(x) and not _reached(i, j, *graph.within(queries[sample], least - SLACK, beam), sample, len(x)):
         beam *= 2
-    return graph.within(queries, least, beam)
+    return graph.within(queries, least - SLACK, beam)
+
+
+def _reached(i: np.ndarray, j: np.ndarray, at: np.ndarray, found: np.ndarray, sample: np.ndarray, rows: int) -> bool:
+    """Whether the pairs (``sample[at]``, ``found``) hold enough of the links ``(i, j)``: the
+    mean share per query counts, for those with few links and those with many apart."""
+    hit = np.isin(i * rows + j, sample[at] * rows + found)
+    links = np.bincount(i)
+    share = np.bincount(i, hit) / np.maximum(links, 1)
+    return all(share[own].mean() >= RECALL for own in ((links > 0) & (links < BEAM), links >= BEAM) if own.any())
 
 
 def _shard_links(least: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -47,7 +74,8 @@ def _shard_links(least: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
             inside = np.flatnonzero(own)
             first = group["turn"].iat[0] == group["graph"].iat[0] // TOGETHER
             asking = np.arange(len(ids)) if first else np.flatnonzero(~own)
-            i, j = audited_links(x[inside], x[asking], least - SLACK) if len(inside) and len(asking) else (inside[:0],) * 2
+            row = np.where(own, np.cumsum(own) - 1, -1)[asking]
+            i, j = audited_links(x[inside], x[asking], row, least) if len(inside) and len(asking) else (inside[:0],) * 2
             a, b = np.minimum(asking[i], inside[j]), np.maximum(asking[i], inside[j])
             pairs = np.unique(a[a < b] * len(ids) + b[a < b])
             a, b = pairs // len(ids), pairs % len(ids)
