@@ -16,7 +16,7 @@ from tillbook.llm.jaccard_join import jaccard_classes
 from tillbook.llm.packing import default_ranks, pack, plan_slots, token_pieces
 from tillbook.llm.personal_data import masked_documents, passes_luhn, personal_spans
 from tillbook.llm.piece_lattice import Lattice, decode_ids, encode_texts
-from tillbook.llm.quality import good_documents, quality_scores
+from tillbook.llm.quality import distinct_share, good_documents, quality_scores, text_traits
 from tillbook.llm.shingles import WINDOW, shingle_sets
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, component_id string"
@@ -161,6 +161,16 @@ def test_quality_on_held_out_labels(spark):
     assert quality_scores(docs.limit(0), labels).count() == 0
 
 
+def test_repetition_counts_wherever_it_stands():
+    words = np.random.default_rng(5).integers(0, 300, 731)
+    for n in (1, 2, 199, 200, 201, 731):
+        stretches = [words[i:i + 200] for i in range(max(1, n - 199))] if n >= 200 else [words[:n]]
+        assert distinct_share(words[:n]) == pytest.approx(np.mean([len(set(s.tolist())) / len(s) for s in stretches]))
+    start = [f"w{i}" for i in range(200)]
+    varied, stuck = text_traits([" ".join([*start, *(f"v{i}" for i in range(600))]), " ".join([*start, *["buy", "it", "now"] * 200])])[:, -3]
+    assert varied == 1 and stuck < 0.5
+
+
 def test_pieces_equal_the_library_and_decode_exactly(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["One shop, two shops.\nThree", "a  b ", " c", "x" * 3000, "漢字 🙂 \x00é ▁", "", None, *variants(families=2)]

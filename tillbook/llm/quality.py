@@ -28,6 +28,8 @@ SURE = 0.98
 #: One labelled document in so many is kept back for calibration.
 HELD_BACK = 4
 SOURCE_BUCKETS = 32
+#: Words among which distinct ones are counted, so that the share doesn't fall with a text's length.
+STRETCH = 200
 CHARACTERS = {
     "upper": range(ord("A"), ord("Z") + 1), "lower": range(ord("a"), ord("z") + 1), "digit": range(ord("0"), ord("9") + 1),
     "blank": [0x20, 0x09], "stop": b".,;:'\"-?()", "bracket": b"<>[]{}\\/=_~^`@", "symbol": b"!#$%&*+|", "accent": range(0x80, 0x100),
@@ -35,6 +37,19 @@ CHARACTERS = {
 _CLASSES = np.array([[b in set(own) for b in range(256)] for own in CHARACTERS.values()], dtype=float)
 
 
+def distinct_share(words: np.ndarray) -> float:
+    """The share of distinct words in ``STRETCH`` consecutive ones, on average over all
+    such stretches of a text; a shorter text is one stretch."""
+    size, at = min(STRETCH, len(words)), np.arange(len(words))
+    order = np.argsort(words, kind="stable")
+    before = np.full(len(words), -1)
+    again = words[order[1:]] == words[order[:-1]]
+    before[order[1:][again]] = order[:-1][again]
+    # A word is the first of its kind in the stretches that start after its last occurrence.
+    starts = np.minimum(at, len(words) - size) - np.maximum(before, at - size).clip(-1)
+    return starts.clip(0).sum() / (size * (len(words) - size + 1))
+
+
 def text_traits(texts: list[str | None]) -> np.ndarray:
     """A row per text: shares of character classes and of repeated or distinct words."""
     words, ends = word_hashes(texts)
@@ -47,7 +62,7 @@ def text_traits(texts: list[str | None]) -> np.ndarray:
         if len(own):
             traits[row, :len(CHARACTERS)] = np.sqrt(_CLASSES @ np.bincount(data, minlength=256) / len(data))
             traits[row, -4] = np.mean(own[1:] == own[:-1]) if len(own) > 1 else 0
-            traits[row, -3] = len(np.unique(own[:200])) / len(own[:200])
+            traits[row, -3] = distinct_share(own)
             traits[row, -2] = np.log(len(data) / len(own))
             traits[row, -1] = 1
     return traits
