@@ -5,7 +5,7 @@ kept, stored as Parquet, and the data folder for other tables.
 
 1. ``quality``: documents that the trained classifier rejects go.
 2. ``near_duplicates``: of documents that share most of their five-word n-grams, the
-   one with the smallest id stays.
+   one with the smallest id stays, and one row of it.
 3. ``personal_data``: personal data in the texts gives way to its kind.
 4. ``packing``: token ids of whole documents, placed in sequences of fixed length.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import table
+from tillbook.llm.frames import ROW, numbered, table
 from tillbook.llm.jaccard_join import jaccard_classes
 from tillbook.llm.packing import default_ranks, pack, token_pieces
 from tillbook.llm.personal_data import masked_documents
@@ -28,8 +28,14 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    repeats = jaccard_classes(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    classes = jaccard_classes(rows.select(F.col(ROW).alias("doc_id"), "text"), words=5, percent=80).select(
+        F.col("doc_id").alias(ROW), "component_id", (F.col("n_shingles") > 0).alias("has_words"))
+    # Texts without words are like no other; of those, only rows with the same id are repeats.
+    group = [F.when(F.col("has_words") | F.col("doc_id").isNull(), F.col("component_id")), F.when(~F.col("has_words"), F.col("doc_id"))]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW].alias(ROW)
+    chosen = rows.select(ROW, "doc_id").join(classes, ROW).groupBy(*group).agg(first)
+    return rows.join(chosen.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

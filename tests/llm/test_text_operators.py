@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from corpus_pipeline import near_duplicates, personal_data
 from tillbook.llm.jaccard_join import jaccard_classes
 from tillbook.llm.packing import default_ranks, pack, plan_slots, token_pieces
 from tillbook.llm.personal_data import masked_documents, passes_luhn, personal_spans
@@ -161,6 +162,30 @@ def test_quality_on_held_out_labels(spark):
     assert quality_scores(docs.limit(0), labels).count() == 0
 
 
+def test_stages_treat_rows_with_null_and_repeated_ids_like_others(spark):
+    rng = np.random.default_rng(6)
+    named = " ".join(rng.choice(WORDS, 40))
+    other = " ".join(rng.choice(WORDS, 40))
+    mail = "write to a.b@example.org"  # made up
+    rows = [(None, named), (3, named), (3, named), (2, named + " x"), (None, other), (None, other), (5, other[::-1]), (5, mail), (5, mail),
+            (None, mail + " now please"), (7, None), (7, None), (8, None), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates(spark, docs, "").collect()
+    want = [(2, named + " x"), (None, other), (5, other[::-1]), (5, mail), (None, mail + " now please"), (7, None), (8, None), (None, ""), (None, "")]
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, want))
+    masked = personal_data(spark, docs, "").collect()
+    assert sorted(map(repr, map(tuple, masked))) == sorted(repr((i, t and t.replace("a.b@example.org", "<email>"))) for i, t in rows)
+
+
+def test_rejected_documents_go_whatever_their_id(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(w if i < 150 else w.upper() + "!!" for w in rng.choice(WORDS, 30)) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(299)], "doc_id long, quality int")
+    docs = documents(spark, texts).selectExpr("nullif(doc_id, 299) AS doc_id", "text")
+    left = good_documents(docs.union(docs), labels).collect()
+    assert len(left) == 300 and all(r.doc_id is not None and r.doc_id < 150 for r in left)
+
+
 def test_repetition_counts_wherever_it_stands():
     words = np.random.default_rng(5).integers(0, 300, 731)
     for n in (1, 2, 199, 200, 201, 731):

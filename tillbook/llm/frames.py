@@ -9,7 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import join_path, shared_dir
+from tillbook.session import join_path, new_output_dir, shared_dir
+
+#: Name of the column by which ``numbered`` tells rows apart.
+ROW = "_row"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +26,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a unique number for every row, stored in the shared folder: decisions about
+    single rows can be joined back on it, even if their ids are null or repeated."""
+    path = new_output_dir(df.sparkSession, "numbered")
+    df.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Regroup the batches of a partition sorted by ``keys`` so that no frame
     ends within a run of equal keys. Comes with the bounds of the runs: run ``i``

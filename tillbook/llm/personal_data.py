@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import kept, table
+from tillbook.llm.frames import ROW, kept, numbered, table
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -209,8 +209,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
 def masked_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every personal span of ``text`` replaced by its kind in angle
-    brackets. All rows and columns stay; ``doc_id`` must be unique."""
-    spans = personal_spans(docs).where(F.size("spans") > 0)
+    brackets. All rows and columns stay, also those with a null or repeated ``doc_id``."""
+    rows = numbered(docs)
+    spans = personal_spans(rows.select(F.col(ROW).alias("doc_id"), "text")).where(F.size("spans") > 0)
 
     def mask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -224,7 +225,7 @@ def masked_documents(docs: DataFrame) -> DataFrame:
                 texts.append("".join([*parts, text[done:]]) if parts else text)
             yield batch.drop(columns="_spans").assign(text=texts)
 
-    joined = docs.join(spans.select("doc_id", F.col("spans").alias("_spans")), "doc_id", "left")
+    joined = rows.join(spans.select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans")), ROW, "left")
     return joined.select(*docs.columns, "_spans").mapInPandas(mask, docs.schema)
 
 

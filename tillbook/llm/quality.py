@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import kept, table
+from tillbook.llm.frames import ROW, kept, numbered, table
 from tillbook.llm.shingles import word_hashes
 
 ROUNDS = 2
@@ -97,7 +97,7 @@ def _score(rows: DataFrame, model: LogisticRegressionModel, view: str, name: str
     return model.transform(rows).withColumn(name, vector_to_array("_raw")[1]).drop("_raw")
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, reject_below: float = 0.5) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, reject_below: float = 0.5, row: str | None = None) -> DataFrame:
     """``(doc_id, content_score, page_score, quality, keep)`` for every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and, where known, ``lang``, ``source`` and
@@ -106,18 +106,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame, reject_below: float = 0.5
     ``quality`` is the combined probability that a document is good, and ``keep``
     says that it isn't below ``reject_below``. Null and empty texts are judged as
     empty. Without labels of both kinds nothing can be learned: scores are null
-    and everything is kept.
+    and everything is kept. ``row`` names a column of integers that comes along, to
+    tell rows with the same ``doc_id`` apart.
     """
-    docs = docs.withColumn("page", _page_traits(docs)).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "page")
-    traits = docs.mapInPandas(_content, "doc_id long, page array<double>, content array<double>")
+    ids = ["doc_id", *([row] if row else [])]
+    docs = docs.withColumn("page", _page_traits(docs)).select(*(F.col(c).cast("long") for c in ids), F.col("text").cast("string"), "page")
+    traits = docs.mapInPandas(_content, ", ".join(f"{c} long" for c in ids) + ", page array<double>, content array<double>")
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.min("quality").cast("double").alias("label"))
     rows = kept(traits.join(known, "doc_id", "left").select(
-        "doc_id", array_to_vector("content").alias("content"), array_to_vector("page").alias("page"), "label",
+        *ids, array_to_vector("content").alias("content"), array_to_vector("page").alias("page"), "label",
         (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0).alias("held_back")))
     seen = {(r["held_back"], r["label"]) for r in rows.where("label IS NOT NULL").select("held_back", "label").distinct().collect()}
     if len(seen) < 4:
-        return rows.select("doc_id", *(F.lit(None).cast("double").alias(c) for c in ("content_score", "page_score", "quality")),
+        return rows.select(*ids, *(F.lit(None).cast("double").alias(c) for c in ("content_score", "page_score", "quality")),
                            F.lit(True).alias("keep"))
     own = F.when(~F.col("held_back"), F.col("label"))
     limit = float(np.log(SURE / (1 - SURE)))
@@ -129,20 +131,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame, reject_below: float = 0.5
         for view in taught:
             scored = _score(scored, _fit(training, view, f"for_{view}"), view, f"{view}_score")
         if turn < ROUNDS:
-            rows = scored.select("doc_id", "content", "page", "label", "held_back",
+            rows = scored.select(*ids, "content", "page", "label", "held_back",
                                  F.coalesce(own, sure("page_score")).alias("for_content"),
                                  F.coalesce(own, sure("content_score")).alias("for_page"))
             taught = {view: F.col(f"for_{view}") for view in taught}
     both = scored.withColumn("views", array_to_vector(F.array("content_score", "page_score")))
     judge = _fit(both.where("held_back"), "views", "label")
     final = _score(both, judge, "views", "odds").withColumn("quality", 1 / (1 + F.exp(-F.col("odds"))))
-    return final.select("doc_id", "content_score", "page_score", "quality", (F.col("quality") >= reject_below).alias("keep"))
+    return final.select(*ids, "content_score", "page_score", "quality", (F.col("quality") >= reject_below).alias("keep"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (unique ``doc_id``) that the classifier doesn't reject, unchanged."""
-    rejected = quality_scores(docs, labels).where("NOT keep").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that the classifier doesn't reject, unchanged."""
+    rows = numbered(docs)
+    rejected = quality_scores(rows, labels, row=ROW).where("NOT keep").select(ROW)
+    return rows.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
