@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_duplicates, personal_data
-from tillbook.llm.jaccard_join import jaccard_classes
+from tillbook.llm.jaccard_join import BAND_ROWS, BANDS, MARKS, jaccard_classes, least_marks
 from tillbook.llm.packing import default_ranks, pack, plan_slots, token_pieces
 from tillbook.llm.personal_data import masked_documents, passes_luhn, personal_spans
 from tillbook.llm.piece_lattice import Lattice, decode_ids, encode_texts
@@ -66,6 +67,12 @@ def test_jaccard_classes_match_all_pairs(spark, monkeypatch, words, percent, blo
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows} == links_by_hand(texts, words, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_marks_miss_fewer_pairs_than_bands(percent):
+    p, least = percent / 100, least_marks(percent)
+    assert 0 < least and sum(comb(MARKS, k) * p ** k * (1 - p) ** (MARKS - k) for k in range(least)) < min(1e-10, (1 - p ** BAND_ROWS) ** BANDS)
+
+
 def test_jaccard_classes_of_repeated_rows_and_of_none(spark):
     docs = documents(spark, ["a b c d", "a b c d", "z"])
     rows = jaccard_classes(docs.union(docs), 3, 90)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,16 @@ def _describe(words: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bands", "marks"])
 
 
+def least_marks(percent: int) -> int:
+    """In how many marks candidates must agree: so few that a pair at the limit is
+    missed by them less often than by the bands, and than once in 10 ** 10."""
+    alike, by_marks, least = percent / 100, 0.0, 0
+    rare = min((1 - alike ** BAND_ROWS) ** BANDS, 1e-10)
+    while (by_marks := by_marks + comb(MARKS, least) * alike ** least * (1 - alike) ** (MARKS - least)) < rare:
+        least += 1
+    return least
+
+
 def _candidates(least: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links that hold together the members of each band whose marks agree in ``least`` places."""
     for frame, bounds in whole_groups(batches, ["band"]):
@@ -166,7 +177,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     one = lambda c: F.first(c, ignorenulls=True).alias(c)
     classes = kept(sets.where("same IS NOT NULL").groupBy("same").agg(
         F.min("doc_id").alias("class_id"), F.count_distinct("doc_id").alias("copies"), one("bands"), one("marks")))
-    least = int(MARKS * (percent / 100) - 5.5 * (MARKS * percent * (100 - percent)) ** 0.5 / 100)
+    least = least_marks(percent)
     bands = classes.select("class_id", "marks", F.posexplode("bands").alias("band_no", "band"))
     pairs = (bands.select(F.xxhash64("band_no", "band").alias("band"), "class_id", "marks")
              .repartition("band").sortWithinPartitions("band")
