@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
 from tillbook.plans import carts as cart_jobs
+from tillbook.plans import checkout as checkout_jobs
+from tillbook.plans import streams as stream_jobs
 from tillbook.sources.schemas import LEDGER_LINES, TABLES
 from tillbook.sources.sinks import append_sales
-from tillbook.sources.tables import read_path, read_table, write_snapshot
+from tillbook.sources.tables import finish_snapshot, read_path, read_table, write_snapshot
 
 
 @pytest.mark.parametrize("name", sorted(TABLES))
@@ -52,3 +55,26 @@ def test_ingest_writes_clean_events_by_day_and_a_quarantine(spark, tmp_path):
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"no_cart", "bad_op"}
     raw = read_table(spark, data_dir("odd"), "cart_actions").select("event_id").distinct().count()
     assert clean.count() + quarantine.select("event_id").distinct().count() == raw
+
+
+def interrupted(path: str) -> None:
+    """Make the table at ``path`` look as if its write had stopped while publishing files."""
+    shutil.rmtree(f"{path}-finished")
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    os.remove(os.path.join(path, parts[0]))
+    if os.path.exists(os.path.join(path, "_SUCCESS")):
+        os.remove(os.path.join(path, "_SUCCESS"))
+
+
+@pytest.mark.parametrize("job", [checkout_jobs.checkout_carts_to_ledger, checkout_jobs.post_till_activity, stream_jobs.stream_append_sales])
+def test_a_half_written_ledger_is_written_again(spark, tmp_path, job):
+    out = str(tmp_path / "out")
+    finish_snapshot(read_table(spark, data_dir("odd"), "ledger_lines").repartition(5), f"{out}/ledger")
+    interrupted(f"{out}/ledger")
+    assert spark_rows(job(spark, data_dir("odd"), out)) == spark_rows(job(spark, data_dir("odd")))
+
+
+def test_a_finished_table_is_not_written_again(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert finish_snapshot(spark.range(5), path) == path == finish_snapshot(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 5

@@ -94,8 +94,7 @@ def post_till_activity(spark: SparkSession, data_dir: str, out_dir: str | None =
     after, outcomes = settle_in_order(before.unionByName(sales), read_table(spark, data_dir, "settle_requests"),
                                       read_table(spark, data_dir, "settle_picks"), as_recorded=True)
     finish_snapshot(outcomes, join_path(out_dir, "outcomes"))
-    finish_snapshot(after, join_path(out_dir, "ledger"))
-    return read_path(spark, join_path(out_dir, "ledger"), LEDGER_LINES)
+    return read_path(spark, finish_snapshot(after, join_path(out_dir, "ledger")), LEDGER_LINES)
 
 
 def checkout_carts_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -104,8 +103,7 @@ def checkout_carts_to_ledger(spark: SparkSession, data_dir: str, out_dir: str |
     copied to a new table under ``out_dir``, checkouts are posted to it, and
     the appended ledger is returned."""
     out_dir = out_dir or new_output_dir(spark, "checkout_carts_to_ledger")
-    ledger_path = join_path(out_dir, "ledger")
-    finish_snapshot(read_table(spark, data_dir, "ledger_lines"), ledger_path)
+    ledger_path = finish_snapshot(read_table(spark, data_dir, "ledger_lines"), join_path(out_dir, "ledger"))
     post_checkouts(spark, data_dir, ledger_path, join_path(out_dir, "reports"), id_offset)
     return read_path(spark, ledger_path, LEDGER_LINES).select(*LEDGER_COLUMNS)
 

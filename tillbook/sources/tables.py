@@ -7,6 +7,8 @@ filter pushdown still apply to everything a job puts on top.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +60,28 @@ def scan_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_versions")
 
 
-def finish_snapshot(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new table at ``path``, unless an earlier run has finished it."""
-    spark = df.sparkSession
+def finish_snapshot(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new table at ``path``, unless an earlier run has finished it, and
+    return the folder that holds it.
+
+    A write that is interrupted while it publishes its files leaves a table that can be read
+    but lacks rows. So a finished table is noted in a one-row table beside it, and where
+    there is something at ``path`` but no note, the rows go to a fresh folder.
+    """
+    spark, note = df.sparkSession, f"{path}-finished"
+    try:
+        done = spark.read.parquet(note).first()
+    except AnalysisException:  # no note, or one that was never completed
+        done = None
+    if done:
+        return done["folder"]
+    folder = path
     try:
-        spark.read.parquet(path)
-    except AnalysisException:  # nothing there, or a write that never finished
-        df.write.mode("append").parquet(path)
+        df.write.mode("errorifexists").parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        folder = f"{path}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(note)
+    return folder
