@@ -27,10 +27,11 @@ def kept(df: DataFrame) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a unique number for every row, stored in the shared folder: decisions about
-    single rows can be joined back on it, even if their ids are null or repeated."""
+    """``df`` as ``(_row, document)``, a unique number for every row and all its columns, stored
+    in the shared folder: decisions about single rows can be joined back on the number, even
+    if their ids are null or repeated."""
     path = new_output_dir(df.sparkSession, "numbered")
-    df.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    df.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("document")).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

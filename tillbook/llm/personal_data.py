@@ -19,14 +19,15 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import ROW, kept, numbered, table
+from tillbook.llm.frames import kept, table
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -112,22 +113,36 @@ def _pattern(text: str, kind: str, start: int, end: int, rule: int) -> str:
     return f"{kind}:{'n-y'[rule + 1]}{'ny'[known]}{context}:{min(len(digits) // 4, 5)}{int(joined)}"
 
 
+def _overlap(taken: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a stretch meets any of ``taken``, by one search in sorted order."""
+    starts, reach = [], []
+    for start, end in sorted(taken):
+        starts.append(start)
+        reach.append(max(end, reach[-1]) if reach else end)
+
+    def meets(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+    return meets
+
+
+def proposed_spans(text: str | None) -> list[tuple[str, int, int, bool, str]]:
+    """``(kind, start, end, base, pattern)`` of all strict matches and loose proposals."""
+    if not text:
+        return []
+    strict = list(_matches(text))
+    meets = _overlap([(s, e) for _, s, e, good in strict if good])
+    spans = [(k, s, e, good, _pattern(text, k, s, e, 1 if good else -1)) for k, s, e, good in strict if good or not meets(s, e)]
+    loose = [("phone", m) for m in LOCAL_PHONE.finditer(text)]
+    if "dot" in text:
+        loose += [("email", m) for m in DISGUISED_EMAIL.finditer(text)]
+    return spans + [(k, *m.span(), False, _pattern(text, k, *m.span(), 0)) for k, m in loose if not meets(*m.span())]
+
+
 def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for doc, text in zip(batch["doc_id"], batch["text"]):
-            spans = []
-            if text:
-                spans = [(k, s, e, good, _pattern(text, k, s, e, 1 if good else -1)) for k, s, e, good in _matches(text)]
-                loose = [("phone", m) for m in LOCAL_PHONE.finditer(text)]
-                if "dot" in text:
-                    loose += [("email", m) for m in DISGUISED_EMAIL.finditer(text)]
-                taken = [(s, e) for _, s, e, good, _ in spans if good]
-                spans = [x for x in spans if x[3] or not any(s < x[2] and x[1] < e for s, e in taken)]
-                spans += [(k, *m.span(), False, _pattern(text, k, *m.span(), 0)) for k, m in loose
-                          if not any(s < m.end() and m.start() < e for s, e in taken)]
-            rows.append((doc, [dict(zip(("kind", "start", "end", "base", "pattern"), s)) for s in spans]))
-        yield pd.DataFrame(rows, columns=["doc_id", "found"])
+        found = [[dict(zip(("kind", "start", "end", "base", "pattern"), s)) for s in proposed_spans(text)] for text in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "found": found})
 
 
 FOUND = "doc_id long, found array<struct<kind: string, start: int, end: int, base: boolean, pattern: string>>"
@@ -193,8 +208,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     ``spans`` is an array of ``(kind, start, end, base)`` by kind (email, ip, card,
     phone), then start; offsets are code points, ``end`` exclusive. ``base`` spans
     met a strict pattern and its check; the others were added by the trained
-    classifier and never overlap a base span. Null or empty texts have none, repeated
-    rows are judged each, other columns are ignored.
+    classifier and never overlap a base span. Null or empty texts have none, long ones are
+    searched whole, repeated rows are judged each, other columns are ignored.
     """
     found = kept(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(_propose, FOUND))
     counts = found.select(F.explode("found.pattern").alias("pattern")).groupBy("pattern").count()
@@ -207,26 +222,33 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["base"].alias("base"))).alias("spans"))
 
 
+def mask(text: str | None, accepted: set[str]) -> str | None:
+    """``text`` with its base spans and those of ``accepted`` patterns replaced by their kind
+    in angle brackets; where spans overlap, the first one's kind."""
+    parts, done = [], 0
+    for kind, start, end, base, pattern in sorted(proposed_spans(text), key=lambda s: (s[1], -s[2])):
+        if end > done and (base or pattern in accepted):
+            parts += [text[done:start], f"<{kind}>"] if start >= done else []
+            done = end
+    return "".join([*parts, text[done:]]) if parts else text
+
+
 def masked_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every personal span of ``text`` replaced by its kind in angle
-    brackets. All rows and columns stay, also those with a null or repeated ``doc_id``."""
-    rows = numbered(docs)
-    spans = personal_spans(rows.select(F.col(ROW).alias("doc_id"), "text")).where(F.size("spans") > 0)
-
-    def mask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for text, found in zip(batch["text"], batch["_spans"]):
-                parts, done = [], 0
-                for s in sorted(found if found is not None else [], key=lambda s: (s["start"], -s["end"])):
-                    if s["end"] > done:
-                        parts += [text[done:max(done, s["start"])], f"<{s['kind']}>"] if s["start"] >= done else []
-                        done = s["end"]
-                texts.append("".join([*parts, text[done:]]) if parts else text)
-            yield batch.drop(columns="_spans").assign(text=texts)
-
-    joined = rows.join(spans.select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans")), ROW, "left")
-    return joined.select(*docs.columns, "_spans").mapInPandas(mask, docs.schema)
+    brackets. All rows and columns stay, also those with a null or repeated ``doc_id``.
+
+    Texts are read twice, to learn from all proposals and then to mask, but never moved or stored.
+    """
+    def patterns_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [s[4] for s in proposed_spans(t)])
+
+    def masked_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: mask(t, accepted))
+
+    patterns = F.pandas_udf(patterns_of, "array<string>")
+    counts = docs.select(F.explode(patterns(F.col("text").cast("string"))).alias("pattern")).groupBy("pattern").count()
+    accepted = set(accepted_patterns({r["pattern"]: r["count"] for r in counts.collect()}))
+    return docs.withColumn("text", F.pandas_udf(masked_of, "string")(F.col("text").cast("string")))
 
 
 def _listed(spans: Column) -> Column:

@@ -10,7 +10,7 @@ and the combined score is given to every document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,9 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from tillbook.llm.frames import ROW, kept, numbered, table
+from tillbook.llm.frames import kept, table
 from tillbook.llm.shingles import word_hashes
 
 ROUNDS = 2
@@ -68,11 +69,16 @@ def text_traits(texts: list[str | None]) -> np.ndarray:
     return traits
 
 
-def _content(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.iloc[at:at + 256]
-            yield part.drop(columns="text").assign(content=list(text_traits(part["text"].tolist())))
+@F.pandas_udf(ArrayType(DoubleType()))
+def content_traits(texts: pd.Series) -> pd.Series:
+    parts = [text_traits(texts.iloc[at:at + 256].tolist()) for at in range(0, len(texts), 256)]
+    return pd.Series([row for part in parts for row in part], index=texts.index, dtype=object)
+
+
+def _views(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """What each classifier sees of every document, beside the columns ``more``."""
+    rows = docs.select(*more, _page_traits(docs).alias("page"), content_traits(F.col("text").cast("string")).alias("content"))
+    return rows.withColumns({view: array_to_vector(view) for view in ("content", "page")})
 
 
 def _page_traits(docs: DataFrame) -> Column:
@@ -97,55 +103,80 @@ def _score(rows: DataFrame, model: LogisticRegressionModel, view: str, name: str
     return model.transform(rows).withColumn(name, vector_to_array("_raw")[1]).drop("_raw")
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, reject_below: float = 0.5, row: str | None = None) -> DataFrame:
-    """``(doc_id, content_score, page_score, quality, keep)`` for every row of ``docs``.
+class Judges(NamedTuple):
+    """The trained classifiers: one for each view, and one that weighs their verdicts."""
+    content: LogisticRegressionModel
+    page: LogisticRegressionModel
+    both: LogisticRegressionModel
 
-    ``docs`` has ``doc_id``, ``text`` and, where known, ``lang``, ``source`` and
-    ``n_chars``; ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null
-    unknown; of several labels the lowest counts). The scores are log-odds,
-    ``quality`` is the combined probability that a document is good, and ``keep``
-    says that it isn't below ``reject_below``. Null and empty texts are judged as
-    empty. Without labels of both kinds nothing can be learned: scores are null
-    and everything is kept. ``row`` names a column of integers that comes along, to
-    tell rows with the same ``doc_id`` apart.
-    """
-    ids = ["doc_id", *([row] if row else [])]
-    docs = docs.withColumn("page", _page_traits(docs)).select(*(F.col(c).cast("long") for c in ids), F.col("text").cast("string"), "page")
-    traits = docs.mapInPandas(_content, ", ".join(f"{c} long" for c in ids) + ", page array<double>, content array<double>")
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.min("quality").cast("double").alias("label"))
-    rows = kept(traits.join(known, "doc_id", "left").select(
-        *ids, array_to_vector("content").alias("content"), array_to_vector("page").alias("page"), "label",
-        (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0).alias("held_back")))
+
+def train_judges(rows: DataFrame) -> Judges | None:
+    """Co-train on stored ``rows(content, page, label, held_back)``; null without labels of
+    both kinds among the rows held back and among the others."""
     seen = {(r["held_back"], r["label"]) for r in rows.where("label IS NOT NULL").select("held_back", "label").distinct().collect()}
     if len(seen) < 4:
-        return rows.select(*ids, *(F.lit(None).cast("double").alias(c) for c in ("content_score", "page_score", "quality")),
-                           F.lit(True).alias("keep"))
+        return None
     own = F.when(~F.col("held_back"), F.col("label"))
     limit = float(np.log(SURE / (1 - SURE)))
     sure = lambda score: F.when(F.col("label").isNull() & (F.abs(score) > limit), (F.col(score) > 0).cast("double"))
     taught = {"content": own, "page": own}
     for turn in range(ROUNDS + 1):
         training = rows.withColumns({f"for_{view}": target for view, target in taught.items()})
+        models = {view: _fit(training, view, f"for_{view}") for view in taught}
         scored = rows
-        for view in taught:
-            scored = _score(scored, _fit(training, view, f"for_{view}"), view, f"{view}_score")
+        for view, model in models.items():
+            scored = _score(scored, model, view, f"{view}_score")
         if turn < ROUNDS:
-            rows = scored.select(*ids, "content", "page", "label", "held_back",
+            rows = scored.select("content", "page", "label", "held_back",
                                  F.coalesce(own, sure("page_score")).alias("for_content"),
                                  F.coalesce(own, sure("content_score")).alias("for_page"))
             taught = {view: F.col(f"for_{view}") for view in taught}
     both = scored.withColumn("views", array_to_vector(F.array("content_score", "page_score")))
-    judge = _fit(both.where("held_back"), "views", "label")
-    final = _score(both, judge, "views", "odds").withColumn("quality", 1 / (1 + F.exp(-F.col("odds"))))
-    return final.select(*ids, "content_score", "page_score", "quality", (F.col("quality") >= reject_below).alias("keep"))
+    return Judges(**models, both=_fit(both.where("held_back"), "views", "label"))
+
+
+def judged(rows: DataFrame, judges: Judges | None, reject_below: float) -> DataFrame:
+    """Add ``content_score``, ``page_score``, ``quality`` and ``keep`` to ``rows(content, page)``."""
+    if judges is None:
+        unknown = F.lit(None).cast("double")
+        return rows.withColumns({"content_score": unknown, "page_score": unknown, "quality": unknown, "keep": F.lit(True)})
+    for view in ("content", "page"):
+        rows = _score(rows, getattr(judges, view), view, f"{view}_score")
+    rows = rows.withColumn("views", array_to_vector(F.array("content_score", "page_score")))
+    return (_score(rows, judges.both, "views", "odds").withColumn("quality", 1 / (1 + F.exp(-F.col("odds"))))
+            .withColumn("keep", F.col("quality") >= reject_below))
+
+
+def labelled_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, content, page, label, held_back)`` of every row of ``docs``, stored."""
+    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.min("quality").cast("double").alias("label"))
+    rows = _views(docs, F.col("doc_id").cast("long").alias("doc_id")).join(known, "doc_id", "left")
+    return kept(rows.withColumn("held_back", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0, F.lit(False))))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, reject_below: float = 0.5) -> DataFrame:
+    """``(doc_id, content_score, page_score, quality, keep)`` for every row of ``docs``.
+
+    ``docs`` has ``doc_id``, ``text`` and, where known, ``lang``, ``source`` and
+    ``n_chars``; ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null
+    unknown; of several labels the lowest counts). The scores are log-odds,
+    ``quality`` is the combined probability that a document is good, and ``keep``
+    says that it isn't below ``reject_below``. Null and empty texts are judged as
+    empty, long ones whole. Repeated rows are judged each and other columns ignored.
+    Without labels of both kinds nothing can be learned: scores are null and everything
+    is kept.
+    """
+    rows = labelled_views(docs, labels)
+    return judged(rows, train_judges(rows), reject_below).select("doc_id", "content_score", "page_score", "quality", "keep")
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier doesn't reject, unchanged."""
-    rows = numbered(docs)
-    rejected = quality_scores(rows, labels, row=ROW).where("NOT keep").select(ROW)
-    return rows.join(rejected, ROW, "left_anti").select(docs.columns)
+def good_documents(docs: DataFrame, labels: DataFrame, reject_below: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that the classifier doesn't reject, with all their columns
+    unchanged. Each row is judged where it is read, so texts are neither moved nor stored."""
+    judges = train_judges(labelled_views(docs, labels))
+    rows = _views(docs, F.struct("*").alias("document"))
+    return judged(rows, judges, reject_below).where("keep").select("document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
