@@ -8,6 +8,10 @@ kept, stored as Parquet, and the data folder for other tables.
    one with the smallest id stays, and one row of it.
 3. ``personal_data``: personal data in the texts gives way to its kind.
 4. ``packing``: token ids of whole documents, placed in sequences of fixed length.
+
+Null texts count as empty; those that the classifier keeps end up as a single end token. Rows with a null or
+repeated ``doc_id`` are judged each; rows repeated in all columns are near duplicates. Long
+texts are read whole. Other columns of the documents stay up to the last stage.
 """
 
 from __future__ import annotations
@@ -29,13 +33,13 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     rows = numbered(docs)
-    classes = jaccard_classes(rows.select(F.col(ROW).alias("doc_id"), "text"), words=5, percent=80).select(
+    classes = jaccard_classes(rows.select(F.col(ROW).alias("doc_id"), "document.text"), words=5, percent=80).select(
         F.col("doc_id").alias(ROW), "component_id", (F.col("n_shingles") > 0).alias("has_words"))
     # Texts without words are like no other; of those, only rows with the same id are repeats.
     group = [F.when(F.col("has_words") | F.col("doc_id").isNull(), F.col("component_id")), F.when(~F.col("has_words"), F.col("doc_id"))]
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW].alias(ROW)
-    chosen = rows.select(ROW, "doc_id").join(classes, ROW).groupBy(*group).agg(first)
-    return rows.join(chosen.select(ROW), ROW, "left_semi").select(docs.columns)
+    chosen = rows.select(ROW, "document.doc_id").join(classes, ROW).groupBy(*group).agg(first)
+    return rows.join(chosen.select(ROW), ROW, "left_semi").select("document.*")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
