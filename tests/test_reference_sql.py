@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
-from tillbook.plans import carts, catalog, checkout, customers, receivables, reports
+from tillbook.plans import analysis, carts, catalog, checkout, customers, receivables, reports
 
 CASES = [
     (catalog.scan_price_history, catalog.SCAN_PRICE_HISTORY_SQL),
@@ -66,6 +66,11 @@ CASES = [
     (reports.sale_price_audit, reports.SALE_PRICE_AUDIT_SQL),
     (reports.payment_delays, reports.PAYMENT_DELAYS_SQL),
     (reports.customer_name_variants, reports.CUSTOMER_NAME_VARIANTS_SQL),
+    (analysis.close_months, analysis.CLOSE_MONTHS_SQL),
+    (analysis.shopping_visits, analysis.SHOPPING_VISITS_SQL),
+    (analysis.next_purchases, analysis.NEXT_PURCHASES_SQL),
+    (analysis.price_response, analysis.PRICE_RESPONSE_SQL),
+    (analysis.sales_cube, analysis.SALES_CUBE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -8,9 +8,11 @@ folder after the rest arrive.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import shutil
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,8 +27,8 @@ from tillbook.operators.settlement import settle_in_order
 from tillbook.plans import checkout as checkout_jobs
 from tillbook.plans import streams
 from tillbook.sources.tables import read_path, read_table, table_path
-from tillbook.sources.schemas import LEDGER_LINES
-from tillbook.streaming import cart_state, checkouts, intake, ledger, settlement
+from tillbook.sources.schemas import LEDGER_LINES, SETTLE_PICKS, SETTLE_REQUESTS
+from tillbook.streaming import cart_state, checkouts, intake, ledger, reminders, settlement
 from tillbook.streaming.common import read_batches
 
 FOLDER = "odd"
@@ -249,3 +251,53 @@ def test_tables_in_several_files_give_the_same_result(spark, tmp_path, job):
         split, whole = split.select("cart_id"), whole.select("cart_id")
     assert spark_rows(split) == spark_rows(whole) and whole.count() > 0
     assert run(spark, str(folder), out).count() == whole.count()  # a second run adds nothing
+
+
+def overdue_once_settled(spark, folder):
+    """The batch version: settle everything, then see what wasn't paid in time."""
+    ledger, requests, picks = (read_table(spark, folder, t) for t in ("ledger_lines", "settle_requests", "settle_picks"))
+    now = max(ledger.agg(F.max("recorded_at")).first()[0], requests.agg(F.max("ts")).first()[0])
+    return reminders.overdue_lines(ledger, requests, picks).where(F.col("due_at") <= F.lit(now))
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_overdue_debts_equal_the_batch_version_in_any_order(spark, tmp_path, backwards):
+    sources = {}
+    for name in ("ledger_lines", "settle_requests"):
+        parts = split_table(name, str(tmp_path / "parts" / name), parts=3)
+        sources[name] = (parts[::-1] if backwards else parts, str(tmp_path / name))
+        os.mkdir(sources[name][1])
+    picks, out = read_table(spark, data_dir(FOLDER), "settle_picks"), str(tmp_path / "out")
+    run = lambda: drain(reminders.run_overdue_debts(spark, *(folder for _, folder in sources.values()), picks, out, max_files_per_trigger=1))
+    for own in (slice(0, 2), slice(2, None)):  # the second run resumes from the checkpoint
+        for parts, folder in sources.values():
+            arrive(parts[own], folder)
+        run()
+    got = reminders.reported_debts(spark, out)
+    assert spark_rows(got) == spark_rows(overdue_once_settled(spark, data_dir(FOLDER)))
+    reports = spark_rows(got)
+    run()
+    assert spark_rows(reminders.reported_debts(spark, out)) == reports
+
+
+def test_a_late_request_withdraws_a_report(spark, tmp_path):
+    sold = dt.datetime(2024, 1, 1, 9)
+    day = dt.timedelta(days=1)
+    line = lambda i, who, at, paid, paid_at=None: (i, at, who, "Bolo", 1, D("2.00"), paid, paid_at, at)
+    lines = [[line(1, "Ana", sold, False), line(2, "Bia", sold, True, sold + 30 * day), line(3, "Bia", sold, True, sold + 31 * day),
+              line(4, "Rui", sold + 20 * day, False), line(5, "Rui", sold, None)], [line(6, "Eva", sold + 30 * day, True)], [line(7, "Eva", sold + 60 * day, True)]]
+    requests = [(1, "ana", sold + 30 * day, "all")]  # just in time, but it arrives last
+    picks, out = spark.createDataFrame([], SETTLE_PICKS), str(tmp_path / "out")
+    seen = []
+    for i, own in enumerate([*lines, requests]):
+        name = "requests" if own is requests else "lines"
+        spark.createDataFrame(own, SETTLE_REQUESTS if own is requests else LEDGER_LINES).coalesce(1).write.parquet(str(tmp_path / "new" / str(i)))
+        for folder in ("lines", "requests"):
+            (tmp_path / folder).mkdir(exist_ok=True)
+        part = next((tmp_path / "new" / str(i)).glob("part-*"))
+        arrive([str(part)], str(tmp_path / name))
+        drain(reminders.run_overdue_debts(spark, str(tmp_path / "lines"), str(tmp_path / "requests"), picks, out))
+        seen.append(sorted(r.sale_id for r in reminders.reported_debts(spark, out).collect()))
+    assert seen == [[], [1, 3], [1, 3, 4], [3, 4]]
+    log = reminders._log(spark, out, "reports").orderBy("batch_id", "sale_id").collect()
+    assert [(r.sale_id, r.report) for r in log] == [(1, True), (3, True), (4, True), (1, False)]

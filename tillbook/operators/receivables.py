@@ -63,8 +63,7 @@ def debt_aging(ledger: DataFrame, at) -> DataFrame:
     """Unpaid amount per customer split by age in whole days at ``at``:
     0-30, 31-60, 61-90 and above 90 (negative ages count as 0)."""
     at_col = F.lit(at).cast("timestamp_ntz") if not isinstance(at, F.Column) else at
-    micros = F.timestamp_diff("MICROSECOND", F.col("sold_at"), at_col)
-    age = F.greatest(F.floor(micros / F.lit(86_400_000_000)), F.lit(0))
+    age = F.greatest(F.floor((micros(at_col) - micros("sold_at")) / F.lit(86_400_000_000)), F.lit(0))
 
     def band(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("amount"))), F.lit(0)).cast(MONEY)

@@ -213,10 +213,10 @@ def payment_delays(ledger: DataFrame) -> DataFrame:
     """How long each customer takes to pay, over lines paid with a date not
     before the sale: lines paid at the sale itself, lines paid later, the
     average and the longest delay in whole days of the later ones."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("paid_at"))
-    days = F.floor(micros / F.lit(86_400_000_000))
+    late = micros("paid_at") - micros("sold_at")
+    days = F.floor(late / F.lit(86_400_000_000))
     paid = (ledger.where(F.col("paid") & F.col("paid_at").isNotNull() & (F.col("paid_at") >= F.col("sold_at")))
-            .withColumn("_days", days).withColumn("_later", micros > 0))
+            .withColumn("_days", days).withColumn("_later", late > 0))
     return (paid.groupBy(customer_key("customer_name").alias("customer_key"))
             .agg(F.count(F.lit(1)).alias("paid_lines"),
                  F.count(F.when(~F.col("_later"), F.lit(1))).alias("paid_at_sale"),
