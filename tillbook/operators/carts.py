@@ -133,6 +133,13 @@ def priced_cart_events(actions: DataFrame, prices: DataFrame) -> DataFrame:
     return mark_applicable(events, prices)
 
 
+def priced_log(actions: DataFrame, prices: DataFrame) -> DataFrame:
+    """All distinct events, checked and priced as in ``priced_cart_events``, also those that name
+    no cart. Stored, because carts and rejected adds are both derived from it."""
+    alone = distinct_events(actions.where(F.col("cart_id").isNull()))
+    return stored(priced_cart_events(actions, prices).unionByName(mark_applicable(alone, prices)))
+
+
 def mark_applicable(events: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``unit_price`` (as of each event's time) and ``_apply`` to events
     of known carts; works on a stream as well, the catalog being static."""

@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.carts import (HELD_COLUMNS, checked_adds, fold_cart_lines,
-                                      priced_cart_events)
-from tillbook.operators.catalog import price_asof
+from tillbook.operators.carts import HELD_COLUMNS, fold_cart_lines, priced_cart_events
 from tillbook.sources.schemas import LEDGER_COLUMNS
 
 ID_OFFSET = 2_000_000_000_000_000
@@ -83,14 +81,12 @@ def checkout_declared(lines: DataFrame, requests: DataFrame, id_offset: int = ID
     return sales_from_checkouts(first, lines, id_offset)
 
 
-def cart_lines_at_checkout(checkouts: DataFrame, held: DataFrame, actions: DataFrame,
-                           prices: DataFrame) -> DataFrame:
+def cart_lines_at_checkout(checkouts: DataFrame, held: DataFrame, priced_events: DataFrame) -> DataFrame:
     """The lines each checked-out cart holds at its checkout time: held lines
     as they are, logged carts replayed over their events up to that time."""
     held_lines = held.select(*HELD_COLUMNS).join(checkouts.select("cart_id"), "cart_id", "left_semi")
     due = checkouts.select("cart_id", F.col("ts").alias("_checkout_ts"))
-    events = priced_cart_events(actions, prices).join(due, "cart_id") \
-        .where(F.col("ts") <= F.col("_checkout_ts"))
+    events = priced_events.join(due, "cart_id").where(F.col("ts") <= F.col("_checkout_ts"))
     logged = fold_cart_lines(events).select(*HELD_COLUMNS)
     return held_lines.unionByName(logged)
 
@@ -111,13 +107,11 @@ def refused_checkouts(checkouts: DataFrame, lines: DataFrame, held: DataFrame,
         .select(*REQUEST_COLUMNS, "reason")
 
 
-def rejected_adds(actions: DataFrame, prices: DataFrame) -> DataFrame:
+def rejected_adds(priced_events: DataFrame) -> DataFrame:
     """Adds that cannot go into a cart, with the reason; accepted adds with no
     price in force at their time are rejected as 'no_price'."""
-    checked = checked_adds(actions, prices, keep_versions=True) \
-        .withColumn("unit_price", price_asof("_versions", "ts"))
     reason = F.coalesce(F.col("reason"), F.when(F.col("unit_price").isNull(), F.lit("no_price")))
-    return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (priced_events.where(F.col("op") == "add").withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("event_id", "cart_id", "customer_name", "ts", "product", "qty", "reason"))
 
 
@@ -127,7 +121,7 @@ def checkout_outcomes(requests: DataFrame, held: DataFrame, actions: DataFrame,
     declared unpaid, refused (unknown or empty cart, bad channel), and carts
     submitted more than once."""
     first = dedup_checkouts(requests)
-    lines = cart_lines_at_checkout(first, held, actions, prices)
+    lines = cart_lines_at_checkout(first, held, priced_cart_events(actions, prices))
     refused = refused_checkouts(first, lines, held, actions).select("cart_id", F.lit(True).alias("_refused"))
     repeats = requests.groupBy("cart_id").agg((F.count(F.lit(1)) > 1).alias("_resubmitted"))
     j = first.join(refused, "cart_id", "left").join(repeats, "cart_id", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import checkout as ops
+from tillbook.operators.carts import priced_log
 from tillbook.operators.checkout import ID_OFFSET
 from tillbook.operators.settlement import settle_in_order
 from tillbook.session import join_path, new_output_dir, stored
@@ -60,8 +61,9 @@ def sales_of_checkouts(spark: SparkSession, data_dir: str, report_dir: str, id_o
     # The first request per cart is a cheap grouped minimum, recomputed where
     # used; the rebuilt cart lines (a replay) are checkpointed once.
     first = ops.dedup_checkouts(_requests(spark, data_dir))
-    lines = ops.cart_lines_at_checkout(first, held, actions, prices).transform(stored)
-    finish_snapshot(ops.rejected_adds(actions, prices), join_path(report_dir, "rejected_adds"))
+    priced = priced_log(actions, prices)
+    lines = ops.cart_lines_at_checkout(first, held, priced).transform(stored)
+    finish_snapshot(ops.rejected_adds(priced), join_path(report_dir, "rejected_adds"))
     finish_snapshot(ops.refused_checkouts(first, lines, held, actions),
                    join_path(report_dir, "refused_checkouts"))
     return ops.sales_from_checkouts(first, lines, id_offset)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.joins import attach_small
-from tillbook.operators.carts import ACTION_COLUMNS
+from tillbook.operators.carts import ACTION_COLUMNS, priced_log
 from tillbook.operators.checkout import (ID_OFFSET, REQUEST_COLUMNS, cart_lines_at_checkout, dedup_checkouts, refused_checkouts,
                                          rejected_adds, sales_by_cart, sales_from_checkouts)
 from tillbook.session import join_path, stored
@@ -93,8 +93,9 @@ def post_carts_batch(held: DataFrame, prices: DataFrame, out_dir: str, id_offset
         events = batch.select(F.explode("events").alias("e")).select("e.*")
         first = batch.where("first IS NOT NULL").select("cart_id", "first.*").select(*REQUEST_COLUMNS)
         own = held.join(first.select("cart_id"), "cart_id", "left_semi")
-        lines = stored(cart_lines_at_checkout(first, own, events, prices))
-        write(rejected_adds(events, prices), "rejected_adds")
+        priced = priced_log(events, prices)
+        lines = stored(cart_lines_at_checkout(first, own, priced))
+        write(rejected_adds(priced), "rejected_adds")
         write(refused_checkouts(first, lines, own, events), "refused_checkouts")
         write(sales_by_cart(first, lines, id_offset), "sales")
         write(first.select("cart_id"), "carts")
