@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tillbook.llm.chat_windows import chat_windows, conversation_digests, read_turns
 from tillbook.llm.frames import connected_components
@@ -31,11 +33,19 @@ def test_archives_round_trip(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string, record_type string")
     rows = {r.page_id: r for r in read_archives(write_archives(table, new_output_dir(spark, "archives"))).collect()}
     assert {i: r.refers_to for i, r in rows.items()} == {1: 5, 3: 5, 4: None, 5: None, 6: None, 7: None, 8: None}
+    assert all(r.payload_digest == hashlib.sha1((html or "").encode()).hexdigest() for i, _, html, _ in pages for r in [rows[i]])
     assert all(r.intact and r.payload_bytes == len((html or "").encode()) for i, _, html, _ in pages for r in [rows[i]])
     assert all(r.payload.decode() == (html or "") for i, _, html, _ in pages for r in [rows[i]] if r.record_type == "response")
     assert read_archives(write_archives(table.limit(0), new_output_dir(spark, "archives"))).count() == 0
 
 
+def test_every_archive_has_a_reader_of_its_own(spark):
+    pages = spark.range(60).selectExpr("id AS page_id", "'u' AS url", "repeat('x', 2000) || id AS html").repartition(6)
+    archives = write_archives(pages, new_output_dir(spark, "archives"))
+    tasks = read_archives(archives).groupBy(F.spark_partition_id()).count().count()
+    assert archives.count() > 1 and tasks == archives.where("records > 0").count()
+
+
 def test_broken_archives_are_noticed():
     record = warc_record(1, "u", b"payload" * 500, None, "1970-01-01T00:00:00Z")
     assert [f["warc-record-id"] for f, _ in read_records(io.BytesIO(record * 3))] == ["<urn:page:1>"] * 3
@@ -67,6 +77,25 @@ def test_windows_hold_every_turn_once_and_keep_the_budget(spark):
     assert chat_windows(turns.limit(0)).count() == 0
 
 
+def test_repeated_turns_fit_beside_long_ones_and_come_from_several_spans(spark):
+    sizes = [200, 900, 30, 30, 180, 30, 500]
+    turns = spark.createDataFrame([(1, i, "user", "w " * (n - 4)) for i, n in enumerate(sizes)], "conv_id long, turn long, role string, text string")
+    rows = chat_windows(turns, budget=1024, history=256).withColumn("turns", read_turns("text")).orderBy("window").collect()
+    words = [[len(t.text.split()) + 4 for t in r.turns] for r in rows]
+    assert all(sum(own) <= 1024 for own in words) and [n for own, r in zip(words, rows) for n in own[r.repeated:]] == sizes
+    starts = [0, *np.cumsum([sum(own[r.repeated:]) for own, r in zip(words, rows)])]
+    for own, r, start in zip(words, rows, starts):  # as much history as fits, whatever spans it was in
+        before = sizes[:int(np.searchsorted(np.cumsum(sizes), start, side="right"))][::-1]
+        room = min(256, 1024 - sum(own[r.repeated:]))
+        assert r.repeated == int((np.cumsum(before) <= room).sum()) if before else r.repeated == 0
+
+
+def test_a_host_alone_is_a_rule(spark):
+    pages = spark.createDataFrame([("http://bad.example/x",), ("http://a.bad.example",), ("http://notbad.example/",), ("http://bad.example/ok/1",)], "url string")
+    rules = spark.createDataFrame([("block", "bad.example"), ("allow", "bad.example/ok/"), ("block", None), ("block", "")], "action string, rule string")
+    assert [r.verdict for r in judge_urls(pages, rules).orderBy("url").collect()] == ["block", "allow", "block", "allow"]
+
+
 def test_rules_match_a_plain_reading(spark):
     urls = ["http://A.example.org/es/x?q", "http://example.org/en/12#a", "https://org/", "x://badexample.org/es/", "http://org", "http://a.com/fr/",
             "http://a.com/de/1", "http://fr.com/", None, "example.org/es/", "http://x.net/" + "a" * 10_000, "a://b://c.org/", "http://?/", ""]
@@ -115,6 +144,14 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark):
     assert nearest_neighbours(table.limit(0)).count() == 0
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(1, [1.0, 0.0], "a"), (2, [2.0, 0.1], "a"), (3, [1.0, 0.0, 0.0], "a"), (4, [3.0, 0.0, 0.1], "a"), (5, [1.0, 0.0, 0.0, 0.0], "a"), (6, [0.0, 1.0, 0.0], "a")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    assert {r.vec_id: r.component_id for r in linked_vectors(table).collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6}
+    found = nearest_neighbours(table.selectExpr("*", "vec_id IN (1, 3, 5) AS is_query"), k=5)
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found.collect()) == [(1, 1, 2), (3, 1, 4), (3, 2, 6)]
+
+
 @pytest.mark.parametrize("shard", [4096, 300])
 def test_vector_links_match_all_pairs(spark, monkeypatch, shard):
     monkeypatch.setattr("tillbook.llm.vector_dedup.SHARD", shard)

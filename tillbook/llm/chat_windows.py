@@ -36,8 +36,10 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, token
     its start an earlier window has too) and ``loss``, an array of ``(start, end)`` in
     code points of ``text``. Turns go by ``turn``, ties by role and text; a repeated row
     is a turn of its own, a null ``turn`` comes last. The system turn is the first turn if its role is ``system``.
-    ``history`` tokens at most are repeated, whole turns only. A turn that alone
-    exceeds what a window can hold stands there alone and whole. A null role or text
+    ``history`` tokens at most are repeated, whole turns only, and fewer where a window's own
+    turns leave less room. A turn that alone exceeds what a window can hold stands there whole,
+    with the system turn only. ``tokens`` estimates a text's tokens; with ``octet_length`` no
+    byte-level tokenizer can exceed the budget. A null role or text
     is empty; rows with a null ``conv_id`` are left out, other columns are ignored.
     """
     whole = Window.partitionBy("conv_id")
@@ -57,12 +59,16 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, token
     rows = rows.withColumn("span", F.when(~F.col("system"), 2 * first + (last > first).cast("int")))
     rows = rows.withColumn("window", F.when(~F.col("system"), F.dense_rank().over(whole.orderBy(F.col("span").asc_nulls_last()))))
     rows = rows.withColumn("windows", F.coalesce(F.max("window").over(whole), F.lit(1)))
-    rows = rows.withColumn("span_end", F.max("end").over(Window.partitionBy("conv_id", "span")))
+    span = Window.partitionBy("conv_id", "span")
+    rows = rows.withColumn("span_start", F.min("start").over(span)).withColumn("span_end", F.max("end").over(span))
+    # A turn is repeated in the windows that begin soon after it and have room beside their own span.
+    room = F.least(F.lit(history), F.lit(budget) - kept_free - F.col("span_end") + F.col("span_start"))
+    rows = rows.withColumn("opens", F.when(~F.col("system") & (F.col("start") == F.col("span_start")), F.struct("window", "start", room.alias("room"))))
+    rows = rows.withColumn("soon", F.collect_list("opens").over(whole.orderBy("start").rangeBetween(1, history)))
     place = lambda window, repeated: F.struct(window.cast("int").alias("window"), repeated.alias("repeated"))
-    again = (F.col("window") < F.col("windows")) & (F.col("start") >= F.col("span_end") - history)
-    places = F.when(F.col("system"), F.transform(F.sequence(F.lit(1), "windows"), lambda w: place(w, w > 1))).when(
-        again, F.array(place(F.col("window"), F.lit(False)), place(F.col("window") + 1, F.lit(True)))).otherwise(
-        F.array(place(F.col("window"), F.lit(False))))
+    again = F.filter("soon", lambda w: (w["window"] > F.col("window")) & (w["start"] - F.col("start") <= w["room"]))
+    places = F.when(F.col("system"), F.transform(F.sequence(F.lit(1), "windows"), lambda w: place(w, w > 1))).otherwise(
+        F.concat(F.array(place(F.col("window"), F.lit(False))), F.transform(again, lambda w: place(w["window"], F.lit(True)))))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     placed = rows.select("conv_id", "number", "role", F.explode(places).alias("at"), head.alias("head"),
                          escape(F.col("text")).alias("text"))

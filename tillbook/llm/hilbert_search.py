@@ -11,6 +11,7 @@ curves are merged and ranked by their exact inner products.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -116,16 +117,22 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, recall: float = 0.97) ->
     is_query)`` that is a query, the ``k`` other rows with the largest inner product.
 
     ``recall`` is the share of true neighbours that the window is made wide enough
-    for. Vectors that are null, zero, of another length than most, or hold null or
-    non-finite components take no part. Of rows with the same ``vec_id`` one counts.
+    for. Vectors are compared with those of their length. Those that are null, zero, or hold
+    null or non-finite components take no part. Of rows with the same ``vec_id`` one counts.
     Ties go to the smaller ``vec_id``.
     """
     sound = kept(usable_vectors(vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.coalesce("is_query", F.lit(False)).alias("is_query"))))
-    size = sound.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries"), F.max(
-        F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)).alias("longest")).first()
-    if not size["queries"]:
+    lengths = [r["n"] for r in sound.where("is_query").select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
         return sound.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, (_neighbours(sound.where(F.size("embedding") == n), k, recall) for n in lengths))
+
+
+def _neighbours(sound: DataFrame, k: int, recall: float) -> DataFrame:
+    """The search among vectors of one length, of which at least one is a query."""
+    size = sound.agg(F.count("*").alias("rows"), F.max(
+        F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)).alias("longest")).first()
     longest = size["longest"] ** 0.5
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

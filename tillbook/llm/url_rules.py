@@ -77,12 +77,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> Da
 
     ``rules`` has ``action`` (``allow`` or ``block``) and ``rule``, a host and the start
     of a path like ``example.org/en/``. A rule fits its host and all subdomains if the
-    path starts with the rule's; the longest one that fits decides, of equal ones the
+    path starts with the rule's, any path if the rule is a host alone; the longest one that fits decides, of equal ones the
     later in the alphabet, and ``default`` where none does. A null url, or one without
     ``://``, has an empty host and path. Columns of ``pages`` with the new names give way.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    rules = rules.where("rule LIKE '%/%'").select("action", "rule")
+    rules = rules.where("rule <> ''").select("action", "rule")
     labels = F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
     start = F.length("rule") - F.length(F.substring_index("rule", "/", 1))
     # The few combinations of host labels, path characters and action that rules have.

@@ -89,20 +89,21 @@ def _shard_links(least: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
 def linked_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding, label)``.
 
-    Rows link when their labels are equal and their cosine is ``least`` or more.
+    Rows link when their labels and lengths are equal and their cosine is ``least`` or more.
     ``component_id`` is the smallest ``vec_id`` reachable by links, itself included, and
     ``kept`` marks that one. A null label or vector, a zero vector, null or non-finite
-    components and a length unlike most link with nothing. Rows repeated with the same
+    components link with nothing. Rows repeated with the same
     ``vec_id`` give one row; a null ``vec_id`` is left out.
     """
     rows = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
-    sound = kept(usable_vectors(rows.where("label IS NOT NULL")))
+    alike = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string"))
+    sound = kept(usable_vectors(rows.where("label IS NOT NULL")).withColumn("label", alike))
     shards = sound.groupBy("label").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     dealt = sound.join(shards, "label").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
     turn = lambda shard: F.floor(shard / TOGETHER).cast("int")
     as_graph = F.transform(F.sequence(turn(F.col("shard")), turn(F.col("shards") - 1)), lambda t: F.struct(F.col("shard").alias("graph"), t.alias("turn")))
     as_query = F.transform(F.sequence(F.lit(0), F.col("shard")), lambda g: F.struct(g.alias("graph"), turn(F.col("shard")).alias("turn")))
-    tasks = dealt.select(F.col("label").cast("string").alias("label"), "vec_id", "embedding", "shard", F.explode(F.array_union(as_graph, as_query)).alias("at"))
+    tasks = dealt.select("label", "vec_id", "embedding", "shard", F.explode(F.array_union(as_graph, as_query)).alias("at"))
     tasks = tasks.select("label", "vec_id", "embedding", "shard", "at.graph", "at.turn")
     found = kept(tasks.repartition("label", "graph", "turn").sortWithinPartitions("label", "graph", "turn").mapInPandas(
         lambda batches: _shard_links(least, batches), "a long, b long, links long"))

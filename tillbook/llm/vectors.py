@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(df: DataFrame) -> DataFrame:
-    """The rows of ``df(vec_id, embedding, ...)`` whose vector can be compared, once per
-    ``vec_id``: not null, not zero, without null or non-finite components, and as
-    long as most are."""
+    """The rows of ``df(vec_id, embedding, ...)`` whose vector can be compared with others of its
+    length, once per ``vec_id``: not null, not zero, without null or non-finite components."""
     infinite = F.lit(float("inf"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite))
-    rows = df.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(sound & F.exists("embedding", lambda x: x != 0))
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("embedding") == (length["n"] if length else 0)).dropDuplicates(["vec_id"])
+    rows = df.where("vec_id IS NOT NULL AND embedding IS NOT NULL")
+    return rows.where(sound & F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
 
 
 def matrix(column: pd.Series) -> np.ndarray:

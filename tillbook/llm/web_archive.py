@@ -150,7 +150,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                         rows, size = [], 0
                 yield pd.DataFrame(rows, columns=COLUMNS)
 
-    return archives.select("path").repartition("path").mapInPandas(read, RECORD)
+    # A task for each archive; tasks of few rows would otherwise be merged into one.
+    return archives.select("path").repartitionByRange(max(1, archives.count()), "path").mapInPandas(read, RECORD)
 
 
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
