@@ -24,6 +24,8 @@ from tillbook.llm.vectors import exact_scores, matrix, usable_vectors
 #: Rows of a graph, and how many shards of queries come to it in one task.
 SHARD, TOGETHER = 4096, 8
 AUDITED, RECALL, BEAM = 128, 0.995, 32
+#: A beam of more than one row in so many widens to the whole shard.
+WIDEST = 16
 #: Slack of single-precision cosines before the exact check.
 SLACK = 1e-5
 
@@ -51,7 +53,7 @@ def audited_links(x: np.ndarray, queries: np.ndarray, own: np.ndarray, least: fl
     true = (own[i] != j) & (np.einsum("ij,ij->i", queries[i], x[j]) >= least)
     i, j = i[true], j[true]
     while beam < len(x) and not _reached(i, j, *graph.within(queries[sample], least - SLACK, beam), sample, len(x)):
-        beam *= 2
+        beam = 2 * beam if WIDEST * beam < len(x) else len(x)  # from here on, walking costs more than looking at all rows
     return graph.within(queries, least - SLACK, beam)
 
 
