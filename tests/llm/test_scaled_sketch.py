@@ -56,5 +56,10 @@ def test_merged_fingerprint_is_that_of_the_union(pairs):
     assert whole.both == whole.fa  # the part adds nothing
 
 
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([("a b", 1, 2, "x")], "text string, _words int, ____words int, f string")
+    assert tuple(with_fingerprint(docs, "text", "f").select("text", "_words", "____words").first()) == ("a b", 1, 2)
+
+
 def test_no_texts(spark):
     assert with_fingerprint(spark.createDataFrame([], "text string"), "text", "f").count() == 0

@@ -12,8 +12,7 @@ Everything here is made of Spark's own column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 5
@@ -27,20 +26,23 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the fingerprint of column ``text``, an ascending array of hashes.
 
     Letters A-Z count as a-z, and words end at blanks, tabs and line breaks. A text of fewer
-    than five words is one shingle. A null text counts as empty: it has no shingles.
+    than five words is one shingle. A null text counts as empty: it has no shingles. All rows and other columns
+    stay as they are; a column called ``name`` gives way.
     """
-    # One step per column: each is used several times by the next and computed once.
+    # One step per column: each is used several times by the next and computed once. Their
+    # names start with more underscores than any column of ``docs`` has characters.
+    free = "_" * (1 + max(map(len, docs.columns)))
+    hashes, grams, low = free + "words", free + "grams", free + "low"
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES), "")
-    last = F.size("_words") - WORDS + 1
-    after = lambda i: [F.get("_words", i + k) for k in range(1, WORDS)]
-    grams = F.transform(F.slice("_words", 1, F.greatest(last, F.lit(0))), lambda w, i: _hash(w, *after(i)))
-    whole = F.when(F.size("_words") > 0, F.array(_hash("_words"))).otherwise(F.array().cast("array<bigint>"))
-    return (docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
-            .withColumn("_grams", F.when(last > 0, grams).otherwise(whole))
-            .withColumn("_low", F.array_distinct(F.filter("_grams", lambda h: h < LIMIT)))
-            .withColumn(name, F.when(F.size("_low") >= LEAST, F.array_sort("_low"))
-                        .otherwise(smallest(F.array_distinct("_grams"))))
-            .drop("_words", "_grams", "_low"))
+    last = F.size(hashes) - WORDS + 1
+    after = lambda i: [F.get(hashes, i + k) for k in range(1, WORDS)]
+    windows = F.transform(F.slice(hashes, 1, F.greatest(last, F.lit(0))), lambda w, i: _hash(w, *after(i)))
+    whole = F.when(F.size(hashes) > 0, F.array(_hash(hashes))).otherwise(F.array().cast("array<bigint>"))
+    return (docs.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
+            .withColumn(grams, F.when(last > 0, windows).otherwise(whole))
+            .withColumn(low, F.array_distinct(F.filter(grams, lambda h: h < LIMIT)))
+            .withColumn(name, F.when(F.size(low) >= LEAST, F.array_sort(low)).otherwise(smallest(F.array_distinct(grams))))
+            .drop(hashes, grams, low))
 
 
 def _hash(*parts: Column | str) -> Column:
