@@ -214,6 +214,20 @@ def test_pieces_equal_the_library_and_decode_exactly(spark):
     assert [ids[i] for i in plain] == library.encode([texts[i] for i in plain])
 
 
+def test_long_texts_without_blanks_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        lattice = Lattice(file.read())
+    draw, library = np.random.default_rng(9), SentencePieceProcessor(model_file=path)
+    alphabets = [[chr(c) for c in range(0x4E00, 0x4F00)], list("aeinrst"), ["shop", "ing", "ção", "Über", "🙂", "x" * 70], ["=", "-", "=="]]
+    for alphabet in alphabets:
+        for size in (60, 70, 5000):
+            text = "".join(draw.choice(alphabet, size))
+            ids = lattice.encode([f"a {text} b"])[0]
+            assert ids.tolist() == library.encode(f"a {text} b")
+            assert lattice.decode(ids) == f"a {text} b"
+
+
 def test_best_path_has_the_highest_total_score():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         lattice = Lattice(file.read())

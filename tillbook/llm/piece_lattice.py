@@ -8,7 +8,8 @@ among the sorted hashes of the pieces. How a word is cut depends on the vocabula
 - Where scores are the ranks of learned merges, a sum of them means nothing. There the
   best-ranked neighbours merge, again in a whole block at once, until none can.
 
-Words are remembered, so each is cut once per task.
+Words are remembered, so each is cut once per task. Long stretches without blanks, as in
+Chinese, are first divided between letters that no piece holds side by side.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -34,11 +36,23 @@ UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 #: Stands for a character of a text that looks like the vocabulary's blank; no text can hold it.
 MARKED = "\ud800"
 REMEMBERED = 400_000
+#: Words of more letters are divided where no piece can join them, and merged by themselves.
+LONG = 64
 #: Cells (words times positions) of a block.
 BLOCK = 200_000
 _BASE = 0x9E3779B97F4A7C15
 
 
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+
+
+def _neighbours(text: str) -> np.ndarray:
+    """A number for every two letters that follow each other."""
+    letters = _letters(text)
+    return letters[:-1] << np.uint64(32) | letters[1:]
+
+
 class Lattice:
     """``model`` is the content of a vocabulary file with byte pieces.
 
@@ -60,6 +74,9 @@ class Lattice:
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(plain, dtype=np.int64)[order]
         self.scores = np.array([pieces.get_score(i) for i in plain])[order]
+        self.ranks = {n: (-pieces.get_score(i), i) for n, i in zip(names, plain)}
+        side_by_side = {n[i:i + 2] for n in names for i in range(len(n) - 1)}
+        self.joined = np.unique(_neighbours("".join(side_by_side))[::2])
         self.merges = bool((self.scores == np.round(self.scores)).all())  # ranks are whole numbers
         self.bytes_score = 4 * (self.scores.min() - 10)
         self.texts = {i: n.replace(BLANK, " ").encode() for i, n in zip(plain, names)} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
@@ -74,8 +91,11 @@ class Lattice:
     def _cut(self, words: list[str]) -> None:
         """Cut words of one length and remember their ids."""
         size = len(words[0])
-        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        last, piece = (self._merged if self.merges else self._best_path)(letters.reshape(-1, size).astype(np.uint64) + np.uint64(1))
+        if self.merges and size > LONG:
+            last, piece = map(np.stack, zip(*map(self._merged_alone, words)))
+        else:
+            letters = _letters("".join(words)).reshape(-1, size) + np.uint64(1)
+            last, piece = (self._merged if self.merges else self._best_path)(letters)
         ends, row = np.zeros(piece.shape, dtype=bool), np.arange(len(words))
         at = np.full(len(words), size)
         while len(row):  # back from the end, all words at once
@@ -132,6 +152,27 @@ class Lattice:
         piece[row, start + length[row, start]] = self._find(part(row, start, length[row, start]))[0]
         return last, piece
 
+    def _merged_alone(self, word: str) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one word, in time that hardly grows faster than its length."""
+        size = len(word)
+        after, before = list(range(1, size + 1)), list(range(-1, size))  # where the next piece and the one before start
+        open_merges = [(self.ranks[word[i:i + 2]][0], i, i + 1, i + 2) for i in range(size - 1) if word[i:i + 2] in self.ranks]
+        heapify(open_merges)
+        while open_merges:
+            _, start, middle, end = heappop(open_merges)
+            if after[start] != middle or after[middle] != end:
+                continue  # one of the two has merged with another piece
+            after[start], after[middle], before[end] = end, -1, start
+            for a, b, c in ((before[start], start, end), (start, end, after[end] if end < size else -1)):
+                if a >= 0 and c >= 0 and c - a <= self.longest and word[a:c] in self.ranks:
+                    heappush(open_merges, (self.ranks[word[a:c]][0], a, b, c))
+        last, piece, start = np.ones(size + 1, dtype=np.int64), np.full(size + 1, -1), 0
+        while start < size:
+            end = after[start]
+            last[end], piece[end] = end - start, self.ranks.get(word[start:end], (0, -1))[1]
+            start = end
+        return last, piece
+
     def _best_path(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Length and id of the last piece of the best cut up to each position."""
         many, size = letters.shape
@@ -150,9 +191,19 @@ class Lattice:
             best[end], last[end], piece[end] = total[take, row], take + 1, ids[take, row]
         return last.T, piece.T
 
+    def _divided(self, word: str) -> list[str]:
+        """A long word in parts that no piece reaches across."""
+        pairs = _neighbours(word)
+        at = np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)
+        bounds = [0, *(np.flatnonzero(self.joined[at] != pairs) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(bounds, bounds[1:])]
+
     def encode(self, texts: list[str | None]) -> list[array]:
         """Piece ids of each text; a blank counts as before its first word, null as empty."""
         units = [UNIT.findall(BLANK + t.replace(BLANK, MARKED).replace(" ", BLANK)) if t else [] for t in texts]
+        for own in units:
+            if own and len(max(own, key=len)) > LONG:
+                own[:] = [part for word in own for part in (self._divided(word) if len(word) > LONG else [word])]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         lengths = defaultdict(list)
