@@ -169,6 +169,14 @@ def test_quality_on_held_out_labels(spark):
     assert quality_scores(docs.limit(0), labels).count() == 0
 
 
+def test_texts_that_look_alike_are_told_apart_by_their_words(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(w if i % 2 else w[::-1] for w in rng.choice(WORDS, 60)) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    rows = {r.doc_id: r.content_score > 0 for r in quality_scores(documents(spark, texts), labels).collect()}
+    assert np.mean([rows[i] == bool(i % 2) for i in range(200, 400)]) > 0.95
+
+
 def test_stages_treat_rows_with_null_and_repeated_ids_like_others(spark):
     rng = np.random.default_rng(6)
     named = " ".join(rng.choice(WORDS, 40))

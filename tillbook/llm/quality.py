@@ -1,6 +1,6 @@
 """A document quality classifier trained by co-training on two views.
 
-One classifier sees only what a text looks like, the other only what is known
+One classifier sees only the text, its words and what it looks like, the other only what is known
 about the page (language, source, length, layout). Few documents are labelled.
 In each round both are trained, judge all documents, and hand the ones they are
 sure of to the other as extra training rows. At the end, labelled documents that
@@ -29,6 +29,8 @@ SURE = 0.98
 #: One labelled document in so many is kept back for calibration.
 HELD_BACK = 4
 SOURCE_BUCKETS = 32
+#: Buckets into which all words of a text are counted by their hash, half of them up and half down.
+WORD_BUCKETS = 64
 #: Words among which distinct ones are counted, so that the share doesn't fall with a text's length.
 STRETCH = 200
 CHARACTERS = {
@@ -52,7 +54,7 @@ def distinct_share(words: np.ndarray) -> float:
 
 
 def text_traits(texts: list[str | None]) -> np.ndarray:
-    """A row per text: shares of character classes and of repeated or distinct words."""
+    """A row per text: its words by hash, shares of character classes and of repeated or distinct words."""
     words, ends = word_hashes(texts)
     traits = np.zeros((len(texts), len(CHARACTERS) + 4))
     start = 0
@@ -66,7 +68,16 @@ def text_traits(texts: list[str | None]) -> np.ndarray:
             traits[row, -3] = distinct_share(own)
             traits[row, -2] = np.log(len(data) / len(own))
             traits[row, -1] = 1
-    return traits
+    return np.hstack([word_shares(words, ends), traits])
+
+
+def word_shares(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each text, the balance of its words in every bucket as a share of all its words, by signed root."""
+    lengths = np.diff(ends, prepend=0)
+    cell = np.repeat(np.arange(len(ends)), lengths) * WORD_BUCKETS + (words % np.uint64(WORD_BUCKETS)).astype(np.int64)
+    up_or_down = np.where(words >> np.uint64(63), 1.0, -1.0)
+    balance = np.bincount(cell, up_or_down, minlength=len(ends) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+    return np.sign(balance) * np.sqrt(np.abs(balance) / np.maximum(lengths, 1)[:, None])
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
