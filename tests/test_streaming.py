@@ -238,6 +238,23 @@ def test_debts_settle_as_in_batch_in_any_order(spark, tmp_path):
     assert spark_rows(settlement.newest_settlement(spark, out, "outcomes").select(outcomes.columns)) == spark_rows(outcomes)
 
 
+def test_settling_reads_only_the_customers_it_touches(spark, tmp_path):
+    at, out = dt.datetime(2024, 1, 1, 9), str(tmp_path / "out")
+    lines = [(i, at, who, "Bolo", 1, D("2.00"), False, None, at) for i, who in enumerate(["Ana", "ANA", "Bia", "Rui"])]
+    debts = settlement.open_debts(spark.createDataFrame(lines, LEDGER_LINES), out)
+    files = {r.customer_name: r.file for r in debts.select("customer_name", F.input_file_name().alias("file")).collect()}
+    assert len(set(files.values())) == 3
+    for name in ("Bia", "Rui"):  # deliberately damaged: reading them would fail
+        path = files[name].removeprefix("file://")
+        with open(path, "r+b") as f:
+            f.write(b"\0" * os.path.getsize(path))
+    settle = settlement.settle_batch(debts, spark.createDataFrame([], SETTLE_PICKS), out)
+    settle(spark.createDataFrame([(1, "ana", at, "all")], SETTLE_REQUESTS), 0)
+    assert {r.sale_id for r in settlement.newest_settlement(spark, out, "payments").collect()} == {0, 1}
+    settle(spark.createDataFrame([], SETTLE_REQUESTS), 1)
+    assert settlement.newest_settlement(spark, out, "payments").count() == 2
+
+
 @pytest.mark.parametrize("job", ["stream_checkout_carts", "stream_settle_debts", "stream_cart_state", "stream_dedup_checkouts", "stream_append_sales", "stream_customer_debt",
                                  "stream_ingest_cart_actions", "stream_price_adds", "stream_phone_updates"])
 def test_tables_in_several_files_give_the_same_result(spark, tmp_path, job):

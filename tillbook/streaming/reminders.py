@@ -16,11 +16,9 @@ from tillbook.functions.text import customer_key
 from tillbook.operators.settlement import settle_in_order
 from tillbook.session import join_path, stored
 from tillbook.sources.schemas import LEDGER_COLUMNS, LEDGER_LINES, SETTLE_REQUESTS
-from tillbook.streaming.common import BATCH_COLUMN, start, table_stream, write_batch
+from tillbook.streaming.common import BATCH_COLUMN, buckets_of, customer_bucket, read_batches, start, table_stream, write_batch
 
 OPEN_FOR = "INTERVAL '720' HOUR"
-#: Parts of what is known, by customer; a micro-batch reads only those it touches.
-BUCKETS = 256
 DEBT = "sale_id bigint, customer_key string, amount decimal(18,2), due_at timestamp_ntz"
 LOGS = {
     "known": f"customer_key string, line {LEDGER_LINES.simpleString()}, request {SETTLE_REQUESTS.simpleString()}, bucket int",
@@ -29,16 +27,14 @@ LOGS = {
 
 
 def _log(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    base = join_path(out_dir, name)
-    return (spark.read.schema(f"{LOGS[name]}, {BATCH_COLUMN} bigint").option("basePath", base)
-            .parquet(join_path(base, f"{BATCH_COLUMN}=*")))
+    return read_batches(spark, join_path(out_dir, name), LOGS[name])
 
 
 def debt_activity(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Ledger lines and settle requests as one stream, each with its customer's key."""
     of = lambda rows, name: rows.select(customer_key("customer_name").alias("customer_key"), F.struct(*rows.columns).alias(name))
     both = of(lines, "line").unionByName(of(requests, "request"), allowMissingColumns=True)
-    return both.withColumn("bucket", F.pmod(F.xxhash64("customer_key"), F.lit(BUCKETS)).cast("int"))
+    return both.withColumn("bucket", customer_bucket("customer_key"))
 
 
 def overdue_lines(lines: DataFrame, requests: DataFrame, picks: DataFrame) -> DataFrame:
@@ -62,8 +58,7 @@ def remind_batch(picks: DataFrame, out_dir: str):
         write(batch.agg(F.max(F.coalesce("line.recorded_at", "request.ts")).alias("now")), "clock")
 
         touched = stored(log("touched").where(F.col(BATCH_COLUMN) == batch_id).select("customer_key"))
-        buckets = [r[0] for r in touched.select(F.pmod(F.xxhash64("customer_key"), F.lit(BUCKETS)).cast("int")).distinct().collect()]
-        known = log("known").where(F.col("bucket").isin(buckets)).join(touched, "customer_key", "left_semi")
+        known = log("known").where(F.col("bucket").isin(buckets_of(touched))).join(touched, "customer_key", "left_semi")
         lines = known.where("line IS NOT NULL").select("line.*")
         requests = known.where("request IS NOT NULL").select("request.*")
         write(overdue_lines(lines, requests, picks), "overdue")
