@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import like_pattern_regex
+from tillbook.operators import names
 from tillbook.plans import carts, receivables, reports
 
 
@@ -37,6 +38,11 @@ def test_double_posts_use_a_window_not_a_self_join(spark):
     assert "Window" in plan and "Join" not in plan
 
 
+def test_index_of_names_is_never_broadcast(spark):
+    few = spark.range(9).select(F.col("id").cast("string").alias("name"))
+    assert "Broadcast" not in plan_text(names.closest_names(few, few))
+
+
 def test_replay_shuffles_events_once_by_cart(spark):
     plan = plan_text(carts.replay_cart_events(spark, data_dir("sf0.01")))
     tree = plan.split("\n\n")[0]

@@ -50,7 +50,13 @@ def closest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """``(name, distance, candidates)`` for the distinct names of ``wanted(name)`` that are one or
     two edits from a name of ``known(name)``: all known names at the least distance, in
     code-point order. An edit puts in, leaves out or replaces one code point.
+
+    A name has up to some hundred keys, so that a small directory becomes a large index. Names
+    are dealt to all tasks before, and the index is always shuffled: by the directory's size
+    Spark would take it for small and broadcast it.
     """
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted, known = wanted.repartition(tasks, "name"), known.repartition(tasks, "name")
     name, length = F.col("name"), F.length("name")
     near, shift = range(-EDITS, EDITS + 1), range(-EDITS, EDITS + 1)
     none = F.array().cast("array<bigint>")
@@ -59,7 +65,7 @@ def closest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     probes = wanted.select("name", F.explode(F.concat(
         F.when(length <= SHORT + EDITS, _left_out(name)).otherwise(none),
         F.when(length > SHORT - EDITS, F.array(*(p for d in near for p in _pieces(name, length + d, shift)))).otherwise(none))).alias("key"))
-    pairs = (probes.join(index, "key").select("name", "candidate").distinct()
+    pairs = (probes.join(index.hint("merge"), "key").select("name", "candidate").distinct()
              .withColumn("distance", F.levenshtein("name", "candidate", EDITS)).where("distance > 0"))
     return (pairs.groupBy("name", "distance").agg(F.array_sort(F.collect_list("candidate")).alias("candidates"))
             .groupBy("name").agg(F.min(F.struct("distance", "candidates")).alias("best")).select("name", "best.*"))
