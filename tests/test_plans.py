@@ -11,7 +11,9 @@ from tests.conftest import data_dir
 from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import like_pattern_regex
 from tillbook.operators import names
+from tillbook.operators import reports as report_operators
 from tillbook.plans import carts, receivables, reports
+from tillbook.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -43,6 +45,12 @@ def test_index_of_names_is_never_broadcast(spark):
     assert "Broadcast" not in plan_text(names.closest_names(few, few))
 
 
+def test_only_lines_with_copies_are_grouped(spark):
+    ledger = read_table(spark, data_dir("sf0.001"), "ledger_lines")
+    assert plan_text(report_operators.lines_with_copies(ledger)).split("\n\n")[0].count("- Exchange (") == 1
+    assert "Scan parquet" not in plan_text(report_operators.void_double_posts(ledger))
+
+
 def test_replay_shuffles_events_once_by_cart(spark):
     plan = plan_text(carts.replay_cart_events(spark, data_dir("sf0.01")))
     tree = plan.split("\n\n")[0]

@@ -147,6 +147,19 @@ def double_posted_sales(ledger: DataFrame) -> DataFrame:
             .select("sale_id", F.col("_orig").alias("original_sale_id"), "customer_name", "amount"))
 
 
+def lines_with_copies(ledger: DataFrame) -> DataFrame:
+    """Lines that have another with the same name, product, qty and amount at most a second
+    before or after them. Lines are compared per hour; a line within a second of another hour
+    is seen from that hour, too."""
+    line = ["sale_id", "sold_at", "customer_name", "product", "qty", "amount", "paid"]
+    hours = F.sequence(hour_of(F.col("_t") - SECOND_US), hour_of(F.col("_t") + SECOND_US))
+    near = (Window.partitionBy("customer_name", "product", "qty", "amount", "_hour")
+            .orderBy("_t").rangeBetween(-SECOND_US, SECOND_US))
+    return (ledger.select(*line, micros("sold_at").alias("_t")).withColumn("_hour", F.explode(hours))
+            .withColumn("_near", F.count(F.lit(1)).over(near))
+            .where((F.col("_near") > 1) & (F.col("_hour") == hour_of("_t"))).select(*line))
+
+
 def void_double_posts(ledger: DataFrame) -> DataFrame:
     """Lines to remove because their sale was posted more than once, one row each:
     ``kept_sale_id`` is the line that stays and ``action`` says whether the customer
@@ -157,9 +170,12 @@ def void_double_posts(ledger: DataFrame) -> DataFrame:
     there is any, else an unpaid one, else one with unknown payment, and among equals
     the smallest id. A line with no copy in the second before it starts a group; the
     latest start up to a line names its group.
+
+    Few lines have copies. They are picked out first, so that the ledger is shuffled once
+    and only they are grouped.
     """
     copy = Window.partitionBy("customer_name", "product", "qty", "amount", "_hour").orderBy("_t").rangeBetween(-SECOND_US, -1)
-    lines = (with_look_back(ledger)
+    lines = (with_look_back(stored(lines_with_copies(ledger)))
              .withColumn("_start", F.when(F.count(F.lit(1)).over(copy) == 0, F.col("_t"))).where("_own")
              .select("sale_id", "customer_name", "amount", "paid", "_t", "_start",
                      F.struct("customer_name", "product", "qty", "amount").alias("_same")))
