@@ -118,6 +118,20 @@ def test_next_purchases_follow_on_a_later_day(spark):
     assert sorted(tuple(r) for r in got.collect()) == [("Bolo", "Bolo", 1, 3, pytest.approx(1 / 3)), ("Café", "Bolo", 2, 2, 1.0)]
 
 
+def test_next_purchases_equal_brute_force_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(visits, "TILE", 2)
+    pick = random.Random(3)
+    rows = [(f"C{pick.randrange(30)}", f"P{pick.randrange(23)}", 1, T + pick.randrange(6) * DAY) for _ in range(600)]
+    days = defaultdict(set)
+    for who, what, _, at in rows:
+        days[what, who].add(at)
+    buyers = {p: {w for q, w in days if q == p} for p, _ in days}
+    want = {(a, b): (n, len(buyers[a]), n / len(buyers[a])) for a in buyers for b in buyers
+            if (n := sum(max(days[b, w]) > min(days[a, w]) for w in buyers[a] & buyers[b]))}
+    got = visits.next_purchases(_ledger(spark, [(*r, True, None, None) for r in rows])).collect()
+    assert {(r.product, r.next_product): (r.customers, r.buyers, pytest.approx(r.share)) for r in got} == want and len(got) == len(want)
+
+
 def test_returning_buyers_within_five_percent(spark):
     keys = spark.range(60_000).select(F.concat(F.lit("C"), "id").alias("customer_name"), F.explode(F.array(F.lit(0), F.lit(1), F.lit(3))).alias("m"), "id")
     bought = keys.where("m = 0 AND id < 50000 OR m = 1 AND id >= 20000 OR m = 3 AND id < 60")

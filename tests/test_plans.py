@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import like_pattern_regex
-from tillbook.operators import names
+from tillbook.operators import names, visits
 from tillbook.operators import reports as report_operators
 from tillbook.plans import carts, receivables, reports
 from tillbook.sources.tables import read_table
@@ -45,6 +45,12 @@ def test_index_of_names_is_never_broadcast(spark):
     assert "Broadcast" not in plan_text(names.closest_names(few, few))
 
 
+def test_pairs_of_purchases_are_counted_without_shuffling_them(spark):
+    tree = plan_text(visits.next_purchases(read_table(spark, data_dir("sf0.001"), "ledger_lines"))).split("\n\n")[0]
+    counted, pairs, _ = tree.partition("MapInArrow")
+    assert pairs and "- Exchange (" not in counted
+
+
 def test_only_lines_with_copies_are_grouped(spark):
     ledger = read_table(spark, data_dir("sf0.001"), "ledger_lines")
     assert plan_text(report_operators.lines_with_copies(ledger)).split("\n\n")[0].count("- Exchange (") == 1

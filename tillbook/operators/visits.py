@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.joins import attach_small
+from tillbook.functions.positions import with_global_position
 from tillbook.functions.text import customer_key
 from tillbook.functions.timeline import HOUR_US, MAX, SECOND_US, hour_of, micros, running
 from tillbook.session import stored
 
 #: Longest pause within a visit.
 PAUSE_US = 1800 * SECOND_US
+#: Pairs of products are counted in at least SIDES x SIDES tiles of at most about TILE x TILE pairs.
+SIDES, TILE = 8, 3000
 
 
 def shopping_visits(actions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -53,25 +62,58 @@ def returning_buyers(ledger: DataFrame, lg_entries: int = 15) -> DataFrame:
                     F.theta_sketch_estimate(F.theta_intersection("buyers", "later_buyers")).alias("returned")))
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch], sides: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Add up, in a table for each tile, the customers who bought a tile's ``after`` products on a
+    later day than its ``before`` products."""
+    tables = {}
+    for batch in batches:
+        values = lambda name: batch[name].values.to_numpy()
+        before, after = values("before") // sides * size, values("after") // sides  # rows and columns of the flat table
+        first, last = values("first"), values("last")
+        rows, columns = (batch[name].offsets.to_pylist() for name in ("before", "after"))
+        for i, (tile, keys) in enumerate(zip(batch["tile"].to_pylist(), batch["keys"].to_pylist())):
+            if tile not in tables:
+                tables[tile] = np.zeros(size * size, "int64")
+            row, column = slice(rows[i], rows[i + 1]), slice(columns[i], columns[i + 1])
+            tables[tile][before[row, None] + after[column]] += keys * (last[column] > first[row, None])
+    for tile, counts in tables.items():
+        table = counts.reshape(size, size)
+        for start in range(0, size, 256):
+            a, b = np.nonzero(table[start:start + 256])
+            customers = table[start + a, b]
+            yield pa.RecordBatch.from_arrays([pa.array((start + a) * sides + tile // sides), pa.array(b * sides + tile % sides), pa.array(customers)],
+                                             ["id", "next_id", "customers"])
+
+
 def next_purchases(ledger: DataFrame) -> DataFrame:
     """How many customers bought ``next_product`` on a later day than ``product``, and their share
     of all who bought ``product``.
 
     Only the first and the last day on which a customer bought a product matter. They are
     gathered per customer, at most one entry for each product of the catalog, and customers with
-    the same purchases form their pairs together.
+    the same purchases form their pairs together. The table of all products by all products is
+    cut into square tiles. Each is counted in one task, from the purchases of its own products.
     """
-    day = F.to_date("sold_at")
-    spans = (ledger.groupBy(customer_key("customer_name").alias("_key"), "product").agg(F.min(day).alias("first"), F.max(day).alias("last")))
+    products = with_global_position(ledger.select("product").distinct(), ["product"], "id")
+    n = products.count()
+    sides = max(SIDES, math.ceil(n / TILE))
+    bought = attach_small(ledger.select(customer_key("customer_name").alias("_key"), "product", F.to_date("sold_at").alias("_day")), products, "product")
+    spans = bought.groupBy("_key", "id").agg(F.min("_day").alias("first"), F.max("_day").alias("last"))
     # Days as ranks among the customer's own, so that equal sequences become equal rows.
-    profiles = spans.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("product", "first", "last"))).alias("bought"))
+    profiles = spans.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("id", "first", "last"))).alias("bought"))
     days = F.array_sort(F.array_distinct(F.concat(F.transform("bought", lambda b: b["first"]), F.transform("bought", lambda b: b["last"]))))
-    ranked = F.transform("bought", lambda b: F.struct(b["product"].alias("product"), F.array_position("days", b["first"]).alias("first"),
-                                                      F.array_position("days", b["last"]).alias("last")))
+    ranked = F.transform("bought", lambda b: F.struct(b["id"].cast("int").alias("id"), F.array_position("days", b["first"]).cast("int").alias("first"),
+                                                      F.array_position("days", b["last"]).cast("int").alias("last")))
     alike = stored(profiles.withColumn("days", days).select(ranked.alias("bought")).groupBy("bought").agg(F.count(F.lit(1)).alias("keys")))
-    one = alike.select("keys", "bought", F.explode("bought").alias("one"))
-    buyers = one.groupBy(F.col("one.product").alias("product")).agg(F.sum("keys").alias("buyers"))
-    after = F.filter("bought", lambda b: b["last"] > F.col("one.first"))
-    pairs = (one.select("keys", F.col("one.product").alias("product"), F.explode(after).alias("next"))
-             .groupBy("product", F.col("next.product").alias("next_product")).agg(F.sum("keys").alias("customers")))
-    return pairs.join(buyers, "product").select("product", "next_product", "customers", "buyers", (F.col("customers") / F.col("buyers")).alias("share"))
+    buyers = alike.select("keys", F.explode("bought.id").alias("id")).groupBy("id").agg(F.sum("keys").alias("buyers"))
+
+    cut = F.transform(F.sequence(F.lit(0), F.lit(sides - 1)), lambda side: F.filter("bought", lambda b: b["id"] % sides == side))
+    rows = alike.select("keys", cut.alias("cut")).select("keys", "cut", F.posexplode("cut").alias("i", "a")).where(F.size("a") > 0)
+    tiles = (rows.select("keys", "i", "a", F.posexplode("cut").alias("j", "b")).where(F.size("b") > 0)
+             .select((F.col("i") * sides + F.col("j")).alias("tile"), "keys", F.col("a.id").alias("before"), F.col("a.first").alias("first"),
+                     F.col("b.id").alias("after"), F.col("b.last").alias("last")))
+    pairs = (tiles.repartitionById(sides * sides, "tile")
+             .mapInArrow(lambda batches: _count_pairs(batches, sides, n // sides + 1), "id long, next_id long, customers long"))
+    named = attach_small(pairs, products.join(buyers, "id"), "id")
+    named = attach_small(named, products.select(F.col("id").alias("next_id"), F.col("product").alias("next_product")), "next_id")
+    return named.select("product", "next_product", "customers", "buyers", (F.col("customers") / F.col("buyers")).alias("share"))
